@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.session import ensure_checkpoint_dir
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str],
                   right_prefix: str) -> Column:
@@ -63,9 +65,14 @@ def cumulative_sum(df: DataFrame, group_cols: Sequence[str],
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     w = F.col(weight) if isinstance(weight, str) else weight
+    # Range bounds are sampled, so two evaluations of the repartition could
+    # cut differently; a reliable checkpoint pins one cut for both uses below
+    # and also ends the lineage here.
+    ensure_checkpoint_dir(spark)
     ranged = (df.withColumn("_w", w)
               .repartitionByRange(parts, *[F.col(g) for g in group_cols], *order)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
     inside = (Window.partitionBy("_pid", *group_cols).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))

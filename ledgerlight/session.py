@@ -23,7 +23,9 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlight",
 
     Adaptive execution stays on: it coalesces small shuffle partitions,
     turns a join into a broadcast join only after measuring the real size of
-    the smaller side, and splits skewed join partitions.
+    the smaller side, and splits skewed join partitions. Streaming state is
+    kept in RocksDB on local disk, so de-duplication state can outgrow the
+    heap.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -34,6 +36,8 @@ def build_session(master: str = "local[*]", app_name: str = "ledgerlight",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -247,9 +247,13 @@ def quantile_binned(df: DataFrame, features: Sequence[str], bins: int = 64,
                        for i, f in enumerate(features)])
     joined = nums.crossJoin(F.broadcast(edges))
     return joined.select(*[
-        F.when(F.col(f).isNotNull(),
-               F.size(F.filter(F.col(f"_e{i}"), lambda e, v=F.col(f): e < v)).cast("double"))
-        .alias(f) for i, f in enumerate(features)])
+        F.when(F.col(f).isNotNull(), _bin_of(F.col(f"_e{i}"), F.col(f))).alias(f)
+        for i, f in enumerate(features)])
+
+
+def _bin_of(edges: Column, value: Column) -> Column:
+    """How many bin edges lie strictly below ``value``."""
+    return F.size(F.filter(edges, lambda e: e < value)).cast("double")
 
 
 def kendall_binned_matrix(df: DataFrame, features: Sequence[str], bins: int = 64) -> DataFrame:

@@ -68,7 +68,24 @@ def extract(pages: DataFrame, html_col: str, keep: Sequence[str],
                     pass
             yield out
 
-    return pages.select(*keep, html_col).mapInPandas(run, schema)
+    return spread(pages.select(*keep, html_col)).mapInPandas(run, schema)
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages that arrive in fewer splits than the cluster has task slots (a
+    few large files, each one row group) are first spread round-robin.
+
+    Parsing is CPU-bound Python, so one shuffle of the page text is cheap
+    beside parsing everything in a handful of tasks. A large table already
+    has more splits than slots and is parsed where it was read. Streams are
+    left as they come: their parallelism is the files of each micro-batch.
+    """
+    if pages.isStreaming:
+        return pages
+    slots = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < slots:
+        return pages.repartition(slots)
+    return pages
 
 
 def latest_per_key(rows: DataFrame, key: str, time_col: str, id_col: str) -> DataFrame:

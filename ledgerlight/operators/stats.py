@@ -74,43 +74,72 @@ def drop_incomplete(df: DataFrame) -> DataFrame:
     return df if keep is None else df.filter(keep)
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _wide_rows(cell_sql, features: Sequence[str]) -> Column:
+    """``inline`` of one row per feature (``feature, f1 .. fk``) in matrix
+    order, where ``cell_sql(i, j)`` is the SQL of entry (i, j)."""
+    rows = []
+    for i, a in enumerate(features):
+        cells = ", ".join(f"{_text(b)}, CAST({cell_sql(i, j)} AS DOUBLE)"
+                          for j, b in enumerate(features))
+        rows.append(f"named_struct('_pos', {i}, 'feature', {_text(a)}, {cells})")
+    return F.expr(f"inline(array({', '.join(rows)}))")
+
+
 def _matrix_from_entries(entries: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Wide matrix from (feature_a, feature_b, value) entries of i <= j."""
-    mirrored = entries.unionByName(
-        entries.filter(F.col("feature_a") != F.col("feature_b"))
-        .select(F.col("feature_b").alias("feature_a"), F.col("feature_a").alias("feature_b"),
-                "value"))
-    wide = (mirrored.groupBy("feature_a").pivot("feature_b", list(features))
-            .agg(F.first("value")))
-    order = F.array_position(F.array(*[F.lit(f) for f in features]), F.col("feature_a"))
-    return (wide.withColumn("_pos", order).orderBy("_pos")
-            .select(F.col("feature_a").alias("feature"), *[F.col(f"`{f}`").cast("double").alias(f)
-                                                           for f in features]))
+    """Wide matrix from (feature_a, feature_b, value) entries of i <= j.
+
+    The at most k(k+1)/2 entries are folded into one map by a single
+    aggregate and the k rows are read out of it; no pivot, no sort exchange.
+    """
+    folded = entries.agg(F.expr(
+        "map_from_entries(collect_list(struct(array(feature_a, feature_b), value)))"
+    ).alias("_m"))
+
+    def cell(i: int, j: int) -> str:
+        a, b = (features[i], features[j]) if i <= j else (features[j], features[i])
+        return f"_m[array({_text(a)}, {_text(b)})]"
+
+    return _ordered(folded.select(_wide_rows(cell, features)), features)
+
+
+def _ordered(wide: DataFrame, features: Sequence[str]) -> DataFrame:
+    # One input row gives one partition; sorting inside it keeps matrix order
+    # without a range exchange.
+    return (wide.coalesce(1).sortWithinPartitions("_pos")
+            .select("feature", *[F.col(_ident(f)) for f in features]))
 
 
 def pearson_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pearson's r for every pair of ``features``, over rows where both are
-    present. One aggregate computes all pairs."""
+    present. One aggregate computes all pairs, and the matrix rows are read
+    straight out of its single result row."""
     nums = df.select(*[as_number(df, f).alias(f) for f in features])
-    aggs = []
     k = len(features)
+    aggs = []
     for i in range(k):
         for j in range(i, k):
-            a, b = features[i], features[j]
-            aggs += [F.regr_sxy(b, a).alias(f"_xy_{i}_{j}"), F.regr_sxx(b, a).alias(f"_xx_{i}_{j}"),
-                     F.regr_syy(b, a).alias(f"_yy_{i}_{j}")]
-    row = nums.agg(*aggs)
-    entries = []
-    for i in range(k):
-        for j in range(i, k):
-            sxx, syy, sxy = F.col(f"_xx_{i}_{j}"), F.col(f"_yy_{i}_{j}"), F.col(f"_xy_{i}_{j}")
-            ok = (sxx > 0) & (syy > 0)
-            r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-            if i == j:
-                r = F.when(sxx > 0, F.lit(1.0))
-            entries.append(F.struct(F.lit(features[i]).alias("feature_a"),
-                                    F.lit(features[j]).alias("feature_b"), r.alias("value")))
-    return _matrix_from_entries(row.select(F.inline(F.array(*entries))), features)
+            a, b = _ident(features[i]), _ident(features[j])
+            aggs += [f"regr_sxy({b}, {a}) AS _xy_{i}_{j}", f"regr_sxx({b}, {a}) AS _xx_{i}_{j}",
+                     f"regr_syy({b}, {a}) AS _yy_{i}_{j}"]
+    row = nums.selectExpr(*[f"{_ident(f)}" for f in features]).agg(*[F.expr(e) for e in aggs])
+
+    def cell(i: int, j: int) -> str:
+        i, j = min(i, j), max(i, j)
+        xx, yy, xy = f"_xx_{i}_{j}", f"_yy_{i}_{j}", f"_xy_{i}_{j}"
+        if i == j:
+            return f"CASE WHEN {xx} > 0 THEN 1.0 END"
+        return (f"CASE WHEN {xx} > 0 AND {yy} > 0 THEN "
+                f"least(1.0, greatest(-1.0, {xy} / sqrt({xx} * {yy}))) END")
+
+    return _ordered(row.select(_wide_rows(cell, features)), features)
 
 
 def _pairs(features: Sequence[str]) -> list[tuple[int, str, str]]:
@@ -238,16 +267,16 @@ def quantile_binned(df: DataFrame, features: Sequence[str], bins: int = 64,
                     accuracy: int = 10000) -> DataFrame:
     """Each feature replaced by its quantile bin (0 .. bins-1); NULL stays NULL.
 
-    Bin edges come from one ``percentile_approx`` aggregate; the one-row edge
-    table is broadcast.
+    Bin edges come from one ``percentile_approx`` aggregate, used as a scalar
+    subquery: Spark runs it once and hands the edges to every task.
     """
     nums = df.select(*[as_number(df, f).alias(f) for f in features])
     qs = [i / bins for i in range(1, bins)]
-    edges = nums.agg(*[F.percentile_approx(f, qs, accuracy).alias(f"_e{i}")
-                       for i, f in enumerate(features)])
-    joined = nums.crossJoin(F.broadcast(edges))
-    return joined.select(*[
-        F.when(F.col(f).isNotNull(), _bin_of(F.col(f"_e{i}"), F.col(f))).alias(f)
+    edges = nums.agg(F.struct(*[F.percentile_approx(f, qs, accuracy).alias(f"e{i}")
+                                for i, f in enumerate(features)])).scalar()
+    with_edges = nums.withColumn("_edges", edges)
+    return with_edges.select(*[
+        F.when(F.col(f).isNotNull(), _bin_of(F.col(f"_edges.e{i}"), F.col(f))).alias(f)
         for i, f in enumerate(features)])
 
 
@@ -288,16 +317,18 @@ def linear_fit_stats(df: DataFrame, x: str, y: str) -> DataFrame:
 def fitted_points(df: DataFrame, x: str, y: str, z: float = 1.96) -> DataFrame:
     """Each row's x and y with the fitted y and a ``z``-sigma confidence band.
 
-    The one-row fit is broadcast to every task.
+    The one-row fit is a scalar subquery: computed once, read by every task.
     """
-    stats = linear_fit_stats(df, x, y)
-    pts = df.select(as_number(df, x).alias("x"), as_number(df, y).alias("y"))
-    j = pts.crossJoin(F.broadcast(stats))
-    fit = F.col("intercept") + F.col("slope") * F.col("x")
-    s2 = (F.col("syy") - F.col("sxy") * F.col("sxy") / F.col("sxx")) / (F.col("n") - 2)
+    fit_row = linear_fit_stats(df, x, y)
+    fit_stats = fit_row.select(F.struct(*fit_row.columns)).scalar()
+    pts = (df.select(as_number(df, x).alias("x"), as_number(df, y).alias("y"))
+           .withColumn("_fit", fit_stats))
+    s = {c: F.col(f"_fit.{c}") for c in fit_row.columns}
+    fit = s["intercept"] + s["slope"] * F.col("x")
+    s2 = (s["syy"] - s["sxy"] * s["sxy"] / s["sxx"]) / (s["n"] - 2)
     se = F.sqrt(F.greatest(s2, F.lit(0.0))) * F.sqrt(
-        1.0 / F.col("n") + (F.col("x") - F.col("mean_x")) ** 2 / F.col("sxx"))
-    band_ok = (F.col("n") >= 3) & (F.col("sxx") > 0)
-    return j.select("x", "y", fit.alias("fit"),
-                    F.when(band_ok, fit - z * se).alias("lo"),
-                    F.when(band_ok, fit + z * se).alias("hi"))
+        1.0 / s["n"] + (F.col("x") - s["mean_x"]) ** 2 / s["sxx"])
+    band_ok = (s["n"] >= 3) & (s["sxx"] > 0)
+    return pts.select("x", "y", fit.alias("fit"),
+                      F.when(band_ok, fit - z * se).alias("lo"),
+                      F.when(band_ok, fit + z * se).alias("hi"))

@@ -43,7 +43,9 @@ def sheet_align(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled extent of each sheet and the larger of the two."""
     a, b = _sheets(spark, data_dir)
-    both = grid_extent(a, "a").crossJoin(grid_extent(b, "b"))
+    b_extent = grid_extent(b, "b").select(F.struct("*")).scalar()
+    both = grid_extent(a, "a").select("a_rows", "a_cols", b_extent["b_rows"].alias("b_rows"),
+                                      b_extent["b_cols"].alias("b_cols"))
     return both.select("a_rows", "a_cols", "b_rows", "b_cols",
                        F.greatest("a_rows", "b_rows").alias("max_row"),
                        F.greatest("a_cols", "b_cols").alias("max_col"))
@@ -104,8 +106,9 @@ def sheet_diff_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("col_no") == 2, F.col("row_no"))), F.lit(0)).alias("_last_row"),
         F.coalesce(F.max("col_no"), F.lit(0)).alias("_last_col"))
     classified = classify_diff(diff_cells(align_cells(a, b)))
-    inside = classified.crossJoin(F.broadcast(bounds)).filter(
-        (F.col("row_no") <= F.col("_last_row")) & (F.col("col_no") <= F.col("_last_col")))
+    limit = bounds.select(F.struct("*")).scalar()
+    inside = classified.filter(
+        (F.col("row_no") <= limit["_last_row"]) & (F.col("col_no") <= limit["_last_col"]))
     return inside.select(*DIFF_COLUMNS, "kind", "struck_side")
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import half_toward_zero, percent
@@ -258,8 +258,21 @@ def _coverage(rows: DataFrame, running: str) -> DataFrame:
 
 
 def two_dose_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, total doses and the share of people two doses each would cover."""
-    return _coverage(_doses_running_rows(spark, data_dir), "VaxDoseRollingCount")
+    """Per country, total doses and the share of people two doses each would cover.
+
+    Only the running totals are needed, not the rows beside them, so the
+    joined rows collapse once to one step per (location, date, continent,
+    population). A RANGE frame over that compact calendar gives every step
+    its location's running total (same-date steps are peers and share it),
+    and the maximum per country follows directly: one join, no join-back.
+    """
+    j = joined_doses(spark, data_dir)
+    steps = (j.groupBy("location", "date", "continent", "population")
+             .agg(F.sum(text_to_long("new_vaccinations")).alias("_step")))
+    frame = (Window.partitionBy("location").orderBy("date")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return _coverage(steps.withColumn("VaxDoseRollingCount", F.sum("_step").over(frame)),
+                     "VaxDoseRollingCount")
 
 
 STAGING_COLUMNS = ("Continent STRING, Location STRING, Date TIMESTAMP_NTZ, "

@@ -51,17 +51,23 @@ _CSV_SINK = {
 
 
 def snapshot_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    spread: int | None = None) -> DataFrame:
     """Product page snapshots arriving as Parquet files under ``landing_dir``.
 
     ``file_glob`` selects the snapshot files by name; ``max_files_per_trigger``
-    bounds how much one micro-batch takes in after a long pause.
+    bounds how much one micro-batch takes in after a long pause. A landing
+    folder that receives many files is parsed where each file is read. When
+    the input is a few large files (a backlog landed at once), ``spread``
+    deals each micro-batch round-robin over that many tasks before parsing,
+    since one file with one row group cannot be split by the reader.
     """
     reader = (spark.readStream.schema(PRODUCT_PAGES_SCHEMA)
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(landing_dir)
+    stream = reader.parquet(landing_dir)
+    return stream.repartition(spread) if spread else stream
 
 
 def distinct_observations(snapshots: DataFrame) -> DataFrame:
@@ -130,12 +136,14 @@ def stream_price_log(spark: SparkSession, data_dir: str, log_dir: str | None = N
 
     The stream runs on its five-second trigger; given the same ``log_dir``
     and ``checkpoint_dir`` a second run appends only snapshots that arrived
-    since the first.
+    since the first. The table in ``data_dir`` is a landed backlog, so its
+    pages are spread over the cluster's task slots before parsing.
     """
     run = fresh_dir(spark, "price-log-stream")
     log_dir = log_dir or f"{run}/log"
     checkpoint_dir = checkpoint_dir or f"{run}/checkpoint"
-    stream = snapshot_stream(spark, data_dir, "product_pages.parquet")
+    stream = snapshot_stream(spark, data_dir, "product_pages.parquet",
+                             spread=spark.sparkContext.defaultParallelism)
     run_until_caught_up(start_price_log(stream, log_dir, checkpoint_dir))
     return read_price_log(spark, log_dir)
 
@@ -148,6 +156,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, bound=PRICE_BOUND,
     run = fresh_dir(spark, "price-alerts-stream")
     alert_dir = alert_dir or f"{run}/alerts"
     checkpoint_dir = checkpoint_dir or f"{run}/checkpoint"
-    stream = snapshot_stream(spark, data_dir, "product_pages.parquet")
+    stream = snapshot_stream(spark, data_dir, "product_pages.parquet",
+                             spread=spark.sparkContext.defaultParallelism)
     run_until_caught_up(start_price_alerts(stream, alert_dir, checkpoint_dir, bound))
     return spark.read.parquet(alert_dir)

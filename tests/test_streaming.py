@@ -8,6 +8,7 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ledgerlight.streaming import prices
 
@@ -44,8 +45,9 @@ def _land(folder, name, rows):
     pq.write_table(table, str(folder / name))
 
 
-def _run_log(spark, landing, log, ckpt):
-    q = prices.start_price_log(prices.snapshot_stream(spark, str(landing)), log, ckpt, trigger=None)
+def _run_log(spark, landing, log, ckpt, spread=None):
+    stream = prices.snapshot_stream(spark, str(landing), spread=spread)
+    q = prices.start_price_log(stream, log, ckpt, trigger=None)
     q.awaitTermination()
 
 
@@ -55,18 +57,19 @@ def _run_alerts(spark, landing, out, ckpt):
     q.awaitTermination()
 
 
-def test_price_log_is_exactly_once_across_restart(spark, tmp_path):
+@pytest.mark.parametrize("spread", [None, 3])
+def test_price_log_is_exactly_once_across_restart(spark, tmp_path, spread):
     landing = tmp_path / "landing"
     landing.mkdir()
     log, ckpt = str(tmp_path / "log"), str(tmp_path / "ckpt")
     _land(landing, "part-1.parquet", FIRST)
-    _run_log(spark, landing, log, ckpt)
+    _run_log(spark, landing, log, ckpt, spread)
     first = sorted(tuple(r) for r in prices.read_price_log(spark, log).collect())
     assert [r[0] for r in first] == [1, 2, 3]
 
     _land(landing, "part-2.parquet", SECOND)
-    _run_log(spark, landing, log, ckpt)
-    _run_log(spark, landing, log, ckpt)   # nothing new: no rows added
+    _run_log(spark, landing, log, ckpt, spread)
+    _run_log(spark, landing, log, ckpt, spread)   # nothing new: no rows added
     got = sorted(tuple(r) for r in prices.read_price_log(spark, log).collect())
     assert got == [
         (1, "Mug", "12.50", dt.date(2026, 3, 1)),

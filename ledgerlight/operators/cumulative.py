@@ -85,3 +85,35 @@ def cumulative_sum(df: DataFrame, group_cols: Sequence[str],
     return (joined.withColumn(out, F.col("_local") + F.col("_offset"))
             .drop("_w", "_pid", "_local", "_offset",
                   *["_o_" + c for c in ("_pid", *group_cols)]))
+
+
+def previous_value(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                   value: str, out: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: ``value`` of the row just before this one in its group,
+    by ``order_cols`` (NULL for a group's first row).
+
+    Like ``cumulative_sum``, rows are range-partitioned on (group, order), so
+    a hot group spans many tasks. Inside a partition a window ``lag`` does the
+    work; the first row of a group in a partition takes the last value of
+    that group in the nearest earlier partition, from a small table of one
+    row per (partition, group).
+    """
+    spark = df.sparkSession
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c) for c in order_cols]
+    ensure_checkpoint_dir(spark)
+    ranged = (df.repartitionByRange(parts, *[F.col(g) for g in group_cols], *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    inside = Window.partitionBy("_pid", *group_cols).orderBy(*order)
+    local = ranged.withColumn("_prev", F.lag(F.struct(F.col(value).alias("v"))).over(inside))
+    key = F.struct(*order)
+    lasts = (ranged.groupBy("_pid", *group_cols)
+             .agg(F.max_by(F.col(value), key).alias("_last")))
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid")
+    carried = lasts.select(*[F.col(c).alias("_c_" + c) for c in ("_pid", *group_cols)],
+                           F.lag("_last").over(earlier).alias("_carry"))
+    joined = local.join(carried, _null_safe_on(local, carried, ["_pid", *group_cols], "_c_"))
+    prev = F.when(F.col("_prev").isNotNull(), F.col("_prev.v")).otherwise(F.col("_carry"))
+    return (joined.withColumn(out, prev)
+            .drop("_pid", "_prev", "_carry", *["_c_" + c for c in ("_pid", *group_cols)]))

@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.cumulative import cumulative_sum, running_total
+from ledgerlight.operators.cumulative import cumulative_sum, previous_value, running_total
 from ledgerlight.operators.fill import fill_from_peers, keep_first_of_groups, number_within_groups
 
 
@@ -76,3 +76,15 @@ def test_keep_first_of_groups_treats_nulls_as_equal(spark):
     df = spark.createDataFrame(rows, "id int, k1 string, k2 int")
     kept = sorted(r.id for r in keep_first_of_groups(df, ["k1", "k2"], "id").collect())
     assert kept == [1, 3, 4]
+
+
+def test_previous_value_across_range_partitions(spark):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "id long, k string, t int, v int")
+    out = previous_value(df, ["k"], ["t", "id"], "v", "prev", num_partitions=7).collect()
+    got = {r.id: r.prev for r in out}
+    assert len(got) == len(rows)
+    for rid, k, t, _ in rows:
+        earlier = [(t2, i2, v2) for (i2, k2, t2, v2) in rows if k2 == k and (t2, i2) < (t, rid)]
+        want = max(earlier)[2] if earlier else None
+        assert got[rid] == want, (rid, k, t)

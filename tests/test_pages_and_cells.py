@@ -152,3 +152,23 @@ def test_dashboard_extract_export(spark, tmp_path):
     for name, job in panel.DASHBOARD_EXTRACTS.items():
         assert os.path.isdir(summary[name].path)
         assert summary[name].rows == job(spark, directory).count()
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_price_drop_events(spark, tables):
+    directory = data_dir(tables)
+    per = {}
+    for sid, o in _observations(directory).items():
+        m = re.search(r"/dp/([^/?]*)", o["url"])
+        price = _parsed(o["Price"])
+        if "/dp/" in o["url"] and m is not None and price is not None:
+            per.setdefault(m.group(1), []).append((o["fetched_at"], sid, price))
+    want = []
+    for code, obs in per.items():
+        obs.sort()
+        for (_, _, before), (at, sid, price) in zip(obs, obs[1:]):
+            if price < before:
+                want.append((code, sid, at, before, price, before - price))
+    got = [tuple(r) for r in products.price_drop_events(spark, directory).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert want

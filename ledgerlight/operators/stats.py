@@ -171,19 +171,28 @@ def _diagonal(df: DataFrame, features: Sequence[str]) -> DataFrame:
         for i, f in enumerate(features)])))
 
 
-def _average_ranks(cells: DataFrame, value: str, out: str) -> DataFrame:
-    """(pair, value, out): average rank of each distinct value within its pair."""
-    counts = cells.groupBy("pair", value).agg(F.sum("c").alias("_n"))
-    before = cumulative_sum(counts, ["pair"], [value], "_n", "_before")
-    return before.select("pair", value,
-                         (F.col("_before") + (F.col("_n") + 1) / 2.0).alias(out))
+def _average_ranks(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pair, x, rx) and (pair, y, ry): average rank of each distinct value
+    within its pair. Both sides are ranked by one cumulative sum, grouped by
+    (pair, side), so a single range-partitioned pass serves the two."""
+    counts = (cells.groupBy("pair", "x").agg(F.sum("c").alias("_n"))
+              .select("pair", F.lit(0).alias("side"), F.col("x").alias("value"), "_n")
+              .unionByName(cells.groupBy("pair", "y").agg(F.sum("c").alias("_n"))
+                           .select("pair", F.lit(1).alias("side"), F.col("y").alias("value"), "_n")))
+    before = cumulative_sum(counts, ["pair", "side"], ["value"], "_n", "_before")
+    ranks = before.select("pair", "side", "value",
+                          (F.col("_before") + (F.col("_n") + 1) / 2.0).alias("rank"))
+    rx = ranks.filter(F.col("side") == 0).select("pair", F.col("value").alias("x"),
+                                                  F.col("rank").alias("rx"))
+    ry = ranks.filter(F.col("side") == 1).select("pair", F.col("value").alias("y"),
+                                                  F.col("rank").alias("ry"))
+    return rx, ry
 
 
 def spearman_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Spearman's rho: Pearson's r of average ranks, pair by pair."""
     cells = pair_cells(df, features)
-    rx = _average_ranks(cells, "x", "rx")
-    ry = _average_ranks(cells, "y", "ry")
+    rx, ry = _average_ranks(cells)
     ranked = cells.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
     c, x, y = F.col("c").cast("double"), F.col("rx"), F.col("ry")
     sums = ranked.groupBy("pair").agg(

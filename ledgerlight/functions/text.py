@@ -27,9 +27,9 @@ def strip_space(c) -> Column:
 def text_to_long(c) -> Column:
     """Read an integer stored as text.
 
-    Surrounding white space is ignored and ``''`` reads as 0, as the source
-    database does; text that is not an optional minus and digits, or that
-    overflows 64 bits, is NULL. NULL stays NULL.
+    Surrounding white space is ignored and ``''`` reads as 0, as database
+    casts of text to integers commonly do; text that is not an optional minus
+    and digits, or that overflows 64 bits, is NULL. NULL stays NULL.
     """
     s = strip_space(c)
     return (F.when(s == "", F.lit(0).cast("long"))

@@ -142,7 +142,7 @@ def film_correlation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_film_study(spark, data_dir).strong
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results in SQL -----------------------------------------------
 _COMPLETE = " AND ".join(
     f"{f.name} IS NOT NULL" + (f" AND NOT isnan({f.name})" if f.dataType.simpleString() == "double"
                               else "")

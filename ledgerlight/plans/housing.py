@@ -1,9 +1,9 @@
 """Property sales cleaning: dates, address fill, address splits, flag recode,
 repeated sales, and a cell-level check of what the cleaning changed.
 
-The source runs these as in-place UPDATEs on one table. Here every step is a
-column expression or a small aggregate over an immutable DataFrame, so the
-whole job is one scan and one write, and steps can be run alone.
+Every step is a column expression or a small aggregate over an immutable
+DataFrame rather than an in-place update, so the whole job is one scan and
+one write, and steps can be run alone.
 """
 
 from __future__ import annotations
@@ -166,7 +166,7 @@ def housing_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_to_cells(sales(spark, data_dir), "UniqueID")
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results in SQL -----------------------------------------------
 _FILLED = ("SELECT h.*, coalesce(h.PropertyAddress, d.addr) AS FilledAddress FROM housing_sales h "
            "LEFT JOIN (SELECT ParcelID, arg_min(PropertyAddress, UniqueID) AS addr "
            "FROM housing_sales WHERE PropertyAddress IS NOT NULL AND ParcelID IS NOT NULL "

@@ -362,7 +362,7 @@ def dashboard_extract_export(spark: SparkSession, data_dir: str,
     return out
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results in SQL -----------------------------------------------
 # Integer read of a count stored as text, as SQL: blank is 0, bad text NULL.
 _INT = ("(CASE WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '' THEN 0 "
         "WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '-?[0-9]+') "

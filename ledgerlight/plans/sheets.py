@@ -112,7 +112,7 @@ def sheet_diff_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return inside.select(*DIFF_COLUMNS, "kind", "struck_side")
 
 
-# --- reference SQL ---------------------------------------------------------
+# --- the same results in SQL -----------------------------------------------
 _ALIGNED = (
     "SELECT coalesce(a.row_no, b.row_no) AS row_no, coalesce(a.col_no, b.col_no) AS col_no, "
     "a.value AS a_value, coalesce(a.struck, false) AS a_struck, b.value AS b_value, "

@@ -1,8 +1,8 @@
-"""Every job that has a reference SQL statement beside it returns the same
-rows as that SQL run in DuckDB over the same tables.
+"""Every job that has an SQL statement of its result beside it returns the
+same rows as that SQL run in DuckDB over the same tables.
 
-A job module states its reference SQL as ``<JOB NAME>_SQL`` next to the job
-function ``<job name>``; this test pairs them up by that name.
+A job module states that SQL as ``<JOB NAME>_SQL`` next to the job function
+``<job name>``; this test pairs them up by that name.
 """
 
 from __future__ import annotations
@@ -31,14 +31,14 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_every_module_has_reference_sql():
+def test_every_module_states_sql():
     for module in MODULES:
         assert any(p.values[0].__module__ == module.__name__ for p in PAIRS), module.__name__
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", PAIRS)
-def test_job_matches_reference_sql(spark, job, sql, tables):
+def test_job_matches_its_sql(spark, job, sql, tables):
     directory = data_dir(tables)
     got = job(spark, directory).collect()
     want = duck_rows(directory, sql)

@@ -1,6 +1,7 @@
-"""Jobs without an SQL statement of their result, checked against plain Python over the same
-tables: product prices and price ranges, page headings, the raw-versus-clean
-cell diff, the table-as-cells view and the dashboard extract export."""
+"""Jobs without an SQL statement of their result, checked against plain
+Python over the same tables: product prices and price ranges, price drops,
+page headings, the raw-versus-clean cell diff, the table-as-cells view and
+the dashboard extract export."""
 
 from __future__ import annotations
 

@@ -179,6 +179,22 @@ def job_listings(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> Da
     return listings(searches(spark, data_dir), parsed_pages(crawl(spark, data_dir)), origin)
 
 
+def job_listings_dedup(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
+    """Job records with each job URL kept once, at its earliest (search,
+    page, card); records without a link cannot be matched and are all kept.
+
+    The earliest position per URL is a partial ``min`` aggregate, so a URL
+    listed by very many searches never gathers its records in one task.
+    """
+    records = job_listings(spark, data_dir, origin)
+    position = F.struct("search_id", "page_no", "card_no")
+    linked = F.col("JobUrl") != ""
+    first = (records.filter(linked).groupBy("JobUrl").agg(F.min(position).alias("_first"))
+             .select("_first.*"))
+    kept = records.filter(linked).join(first, ["search_id", "page_no", "card_no"], "left_semi")
+    return kept.unionByName(records.filter(~linked))
+
+
 def job_search_export(spark: SparkSession, data_dir: str, path: str | None = None,
                       origin: str = ORIGIN) -> DataFrame:
     """The whole search run, written as a CSV of job records and read back."""

@@ -70,3 +70,18 @@ def test_record_count_and_positions(spark, crawl):
     assert per_search == {sid: n for sid, n in counts.items() if n}
     at = {r.search_id for r in jobs.job_record_at(spark, directory, i=3).collect()}
     assert at == {sid for sid, n in counts.items() if n > 3}
+
+
+def test_listings_dedup_keeps_earliest_per_url(spark, crawl):
+    directory, _, _ = crawl
+    rows = [r.asDict() for r in jobs.job_listings(spark, directory).collect()]
+    first = {}
+    for r in rows:
+        if r["JobUrl"]:
+            pos = (r["search_id"], r["page_no"], r["card_no"])
+            first[r["JobUrl"]] = min(first.get(r["JobUrl"], pos), pos)
+    want = sorted([(r["search_id"], r["page_no"], r["card_no"]) for r in rows if not r["JobUrl"]]
+                  + list(first.values()))
+    got = sorted((r.search_id, r.page_no, r.card_no)
+                 for r in jobs.job_listings_dedup(spark, directory).collect())
+    assert got == want

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlight.operators.cumulative import cumulative_sum
+from ledgerlight.session import ensure_checkpoint_dir
 
 _FLOATS = (T.DoubleType, T.FloatType)
 
@@ -191,7 +192,7 @@ def _average_ranks(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def spearman_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """Spearman's rho: Pearson's r of average ranks, pair by pair."""
-    cells = pair_cells(df, features)
+    cells = _pinned(pair_cells(df, features))
     rx, ry = _average_ranks(cells)
     ranked = cells.join(rx, ["pair", "x"]).join(ry, ["pair", "y"])
     c, x, y = F.col("c").cast("double"), F.col("rx"), F.col("ry")
@@ -226,8 +227,16 @@ def _tie_pairs(counts: Column) -> Column:
     return n * (n - 1) / 2
 
 
+def _pinned(cells: DataFrame) -> DataFrame:
+    """The cells written once to the shared folder: every statistic below
+    reads them several times, and they are already collapsed from the rows."""
+    ensure_checkpoint_dir(cells.sparkSession)
+    return cells.checkpoint()
+
+
 def kendall_values(cells: DataFrame) -> DataFrame:
     """(pair, value): exact Kendall tau-b of each pair from its (x, y, c) cells."""
+    cells = _pinned(cells)
     per_pair = cells.groupBy("pair").agg(
         F.sum("c").alias("n"), F.sum(_tie_pairs(F.col("c"))).alias("txy"))
     tx = (cells.groupBy("pair", "x").agg(F.sum("c").alias("cx"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from ledgerlight.functions.markup import Field, Select
 from ledgerlight.functions.text import strip_space
 from ledgerlight.operators.extract import extract

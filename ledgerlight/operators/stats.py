@@ -20,7 +20,6 @@ Design notes:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -244,15 +243,17 @@ def kendall_values(cells: DataFrame) -> DataFrame:
     y_counts = cells.groupBy("pair", "y").agg(F.sum("c").alias("cy"))
     ty = y_counts.groupBy("pair").agg(F.sum(_tie_pairs(F.col("cy"))).alias("ty"))
 
-    # Dense rank of y within each pair, and how many bits the ranks need.
+    # Dense rank of y within each pair (from 0), and how many bits each
+    # pair's ranks need: the binary length of its largest rank.
     y_rank = cumulative_sum(y_counts.select("pair", "y"), ["pair"], ["y"],
                             F.lit(1).cast("long"), "ry")
-    distinct_y = y_counts.groupBy("pair").count().agg(F.max("count")).first()[0] or 1
-    bits = max(1, math.ceil(math.log2(max(distinct_y, 2))))
+    bits = (y_counts.groupBy("pair").agg(F.count(F.lit(1)).alias("_d"))
+            .select("pair", F.greatest(F.lit(1), F.length(F.bin(F.col("_d") - 1))).alias("_bits")))
 
-    ranked = cells.join(y_rank, ["pair", "y"]).select("pair", "x", "ry", "c")
+    ranked = (cells.join(y_rank, ["pair", "y"]).join(bits, "pair")
+              .select("pair", "x", "ry", "c", "_bits"))
     levels = ranked.select(
-        "pair", "x", "c", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("level"), "ry")
+        "pair", "x", "c", F.explode(F.sequence(F.lit(0), F.col("_bits") - 1)).alias("level"), "ry")
     levels = levels.select(
         "pair", "x", "c", "level",
         F.expr("shiftright(ry, level + 1)").alias("prefix"),

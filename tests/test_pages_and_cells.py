@@ -173,3 +173,14 @@ def test_price_drop_events(spark, tables):
     got = [tuple(r) for r in products.price_drop_events(spark, directory).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert want
+
+
+@pytest.mark.parametrize("tables", TABLE_SETS)
+def test_price_log_export_reads_back_every_observation(spark, tables, tmp_path):
+    directory = data_dir(tables)
+    log = str(tmp_path / "log")
+    got = sorted(map(tuple, products.price_log_export(spark, directory, path=log).collect()), key=repr)
+    want = sorted(((o["ProductName"], o["Price"], o["DateScraped"])
+                   for o in _observations(directory).values()), key=repr)
+    assert got == want
+    assert len([f for f in os.listdir(log) if f.endswith(".csv")]) >= 2

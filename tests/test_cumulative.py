@@ -88,3 +88,17 @@ def test_previous_value_across_range_partitions(spark):
         earlier = [(t2, i2, v2) for (i2, k2, t2, v2) in rows if k2 == k and (t2, i2) < (t, rid)]
         want = max(earlier)[2] if earlier else None
         assert got[rid] == want, (rid, k, t)
+
+
+def test_one_hot_group_is_split_across_tasks(spark):
+    # A single group holding every row: a per-group window would put it in
+    # one task; the range-partitioned operators spread it.
+    df = spark.range(10000).select(F.lit("hot").alias("k"), F.col("id"),
+                                   (F.col("id") % 7).alias("v"))
+    for out in (cumulative_sum(df, ["k"], ["id"], F.col("v"), "before", num_partitions=8),
+                previous_value(df, ["k"], ["id"], "v", "prev", num_partitions=8)):
+        tasks = out.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert tasks >= 4
+    rows = {r.id: r.before for r in
+            cumulative_sum(df, ["k"], ["id"], F.col("v"), "before", num_partitions=8).collect()}
+    assert rows[9999] == sum(i % 7 for i in range(9999))

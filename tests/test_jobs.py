@@ -5,6 +5,8 @@ the Spark composition around it."""
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -85,3 +87,15 @@ def test_listings_dedup_keeps_earliest_per_url(spark, crawl):
     got = sorted((r.search_id, r.page_no, r.card_no)
                  for r in jobs.job_listings_dedup(spark, directory).collect())
     assert got == want
+
+
+def test_search_export_round_trip(spark, crawl, tmp_path):
+    directory, _, _ = crawl
+    out = str(tmp_path / "export")
+    got = sorted(map(tuple, jobs.job_search_export(spark, directory, path=out).collect()))
+    want = sorted(map(tuple, jobs.job_listings(spark, directory)
+                      .select(*jobs.RECORD_FIELDS).collect()))
+    assert got == want
+    parts = [f for f in os.listdir(out) if f.endswith(".csv")]
+    with open(os.path.join(out, parts[0]), encoding="utf-8") as fh:
+        assert fh.readline().rstrip("\n") == ",".join(jobs.RECORD_FIELDS)

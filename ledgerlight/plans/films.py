@@ -223,3 +223,16 @@ def _matrix_sql(cell: str) -> str:
 
 FILM_CORR_SPEARMAN_SQL = _matrix_sql(_SPEARMAN_CELL)
 FILM_CORR_KENDALL_SQL = _matrix_sql(_KENDALL_CELL)
+BUDGET_GROSS_FITTED_POINTS_SQL = (
+    "WITH p AS (" + _PREPARED + "), "
+    "s AS (SELECT regr_count(gross, budget) AS n, regr_sxx(gross, budget) AS sxx, "
+    "regr_syy(gross, budget) AS syy, regr_sxy(gross, budget) AS sxy, "
+    "regr_avgx(gross, budget) AS mx, regr_avgy(gross, budget) AS my FROM p), "
+    "f AS (SELECT CAST(budget AS DOUBLE) AS x, CAST(gross AS DOUBLE) AS y, n, sxx, syy, sxy, mx, "
+    "CASE WHEN n >= 2 AND sxx > 0 THEN (my - sxy / sxx * mx) + sxy / sxx * CAST(budget AS DOUBLE) "
+    "END AS fit FROM p, s) "
+    "SELECT x, y, fit, "
+    "CASE WHEN n >= 3 AND sxx > 0 THEN fit - 1.96 * sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0)) "
+    "* sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) END AS lo, "
+    "CASE WHEN n >= 3 AND sxx > 0 THEN fit + 1.96 * sqrt(greatest((syy - sxy * sxy / sxx) / (n - 2), 0)) "
+    "* sqrt(1.0 / n + (x - mx) * (x - mx) / sxx) END AS hi FROM f")

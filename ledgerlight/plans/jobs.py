@@ -236,3 +236,8 @@ def job_record_at(spark: SparkSession, data_dir: str, i: int = 116,
                .select("search_id", "page_no", (F.lit(i) - F.col("offset") + 1).cast("int")
                        .alias("card_no")))
     return listings(s, parsed, origin).join(located, ["search_id", "page_no", "card_no"], "left_semi")
+
+
+# --- the same results in SQL -----------------------------------------------
+SEARCH_URLS_SQL = ("SELECT search_id, position, location, '" + ORIGIN + "/jobs?q=' || position "
+                   "|| '&l=' || location || '" + SEARCH_SUFFIX + "' AS url FROM job_searches")

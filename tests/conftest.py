@@ -58,6 +58,43 @@ def normalized(rows) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return float(f"{v:.6g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got, want) -> None:
+    """Order-free row comparison; floats agree to nine significant digits."""
+    a = sorted((tuple(_norm_exact(x) for x in r) for r in got), key=lambda t: repr(_coarse(t)))
+    b = sorted((tuple(_norm_exact(x) for x in r) for r in want), key=lambda t: repr(_coarse(t)))
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert _close(x, y), (x, y)
+
+
+def _norm_exact(v):
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_exact(x) for x in v)
+    return v
+
+
 def duck_rows(directory: str, sql: str) -> list[tuple]:
     """Run ``sql`` in DuckDB with every table of ``directory`` as a view."""
     con = duckdb.connect()

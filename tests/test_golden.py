@@ -128,6 +128,13 @@ def test_constant_or_single_row_gives_null(spark):
             assert fn(df, ["x", "y"]).collect()[0].y is None
 
 
+def test_degenerate_fit_gives_null_not_error(spark):
+    for rows in ([(1.0, 2.0), (1.0, 3.0), (1.0, 4.0)], [(1.0, 2.0)]):
+        df = spark.createDataFrame(rows, "x double, y double")
+        assert all(p.fit is None and p.lo is None for p in stats.fitted_points(df, "x", "y").collect())
+        assert stats.linear_fit_stats(df, "x", "y").first().slope is None
+
+
 def test_missing_fraction_years_and_complete_rows(spark):
     df = spark.createDataFrame([(1.0,), (float("nan"),), (None,), (2.0,)], "v double")
     assert stats.column_profile(df).first().null_fraction == 0.5

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlight.plans import films, housing, panel, sheets
+from ledgerlight.plans import films, housing, jobs, panel, sheets
 
-from conftest import data_dir, duck_rows, normalized
+from conftest import assert_same_rows, data_dir, duck_rows
 
-MODULES = (panel, housing, sheets, films)
+MODULES = (panel, housing, sheets, films, jobs)
 
 
 def _pairs():
@@ -42,4 +42,4 @@ def test_job_matches_its_sql(spark, job, sql, tables):
     directory = data_dir(tables)
     got = job(spark, directory).collect()
     want = duck_rows(directory, sql)
-    assert normalized(got) == normalized(want)
+    assert_same_rows(got, want)

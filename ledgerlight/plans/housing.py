@@ -226,3 +226,38 @@ CLEAN_HOUSING_DEDUP_SQL = (
     "AND g.SalePrice IS NOT DISTINCT FROM f.SalePrice "
     "AND g.SaleDate IS NOT DISTINCT FROM f.SaleDate "
     "AND g.LegalReference IS NOT DISTINCT FROM f.LegalReference))")
+
+# Columns of the sales table as delivered; the diff below states its result
+# column by column. Cells compare as text (timestamps as yyyy-MM-dd HH:mm:ss).
+_SALES_COLUMNS = ("ParcelID", "LandUse", "PropertyAddress", "SaleDate", "SalePrice",
+                  "LegalReference", "SoldAsVacant", "OwnerName", "OwnerAddress", "Acreage",
+                  "TaxDistrict", "LandValue", "BuildingValue", "TotalValue", "YearBuilt",
+                  "Bedrooms", "FullBath", "HalfBath")
+_DROPPED = ("PropertyAddress", "SaleDate", "OwnerAddress")
+_ADDED = ("SaleDateConverted", "PropertyAddressONLY", "PropertyAddressCITY", "OwnerAddressONLY",
+          "OwnerAddressCITY", "OwnerAddressSTATE")
+_KEPT = tuple(c for c in _SALES_COLUMNS if c not in _DROPPED and c != "SoldAsVacant"
+              and c != "ParcelID")
+
+
+def _cell_sql(table: str, column: str) -> str:
+    if column == "SaleDate":
+        return f"strftime({table}.{column}, '%Y-%m-%d %H:%M:%S')"
+    if column == "SaleDateConverted":
+        return f"strftime({table}.{column}, '%Y-%m-%d')"
+    return f"CAST({table}.{column} AS VARCHAR)"
+
+
+_CLEANED_TABLE = ("SELECT c.*, " + ", ".join(f"r.{k}" for k in _KEPT) + " FROM ("
+                  + CLEAN_HOUSING_SQL + ") c JOIN housing_sales r USING (UniqueID)")
+HOUSING_CLEAN_DIFF_SQL = " UNION ALL ".join(
+    [f"SELECT r.UniqueID, '{c}' AS column_name, {_cell_sql('r', c)} AS raw_value, "
+     f"CAST(NULL AS VARCHAR) AS clean_value FROM housing_sales r WHERE r.{c} IS NOT NULL"
+     for c in _DROPPED]
+    + [f"SELECT k.UniqueID, '{c}' AS column_name, CAST(NULL AS VARCHAR) AS raw_value, "
+       f"{_cell_sql('k', c)} AS clean_value FROM ({_CLEANED_TABLE}) k WHERE k.{c} IS NOT NULL"
+       for c in _ADDED]
+    + [f"SELECT r.UniqueID, '{c}' AS column_name, {_cell_sql('r', c)} AS raw_value, "
+       f"{_cell_sql('k', c)} AS clean_value FROM housing_sales r JOIN ({_CLEANED_TABLE}) k "
+       f"USING (UniqueID) WHERE {_cell_sql('r', c)} IS DISTINCT FROM {_cell_sql('k', c)}"
+       for c in ("ParcelID", "SoldAsVacant") + _KEPT])

@@ -111,28 +111,34 @@ def cards_with_descriptions(parsed: DataFrame, origin: str = ORIGIN) -> DataFram
                         .otherwise(F.coalesce("Description", F.lit(""))))
 
 
-def with_search_urls(s: DataFrame, origin: str = ORIGIN) -> DataFrame:
-    """Each search's first listing-page URL, position and location as stored."""
-    return s.withColumn("url", F.concat(F.lit(origin), F.lit("/jobs?q="), F.col("position"),
-                                        F.lit("&l="), F.col("location"), F.lit(SEARCH_SUFFIX)))
+def with_search_urls(s: DataFrame, origin: str = ORIGIN, encode: bool = False) -> DataFrame:
+    """Each search's first listing-page URL. Position and location go in as
+    stored, or URL-encoded with ``encode``."""
+    part = (lambda c: F.url_encode(F.col(c))) if encode else F.col
+    return s.withColumn("url", F.concat(F.lit(origin), F.lit("/jobs?q="), part("position"),
+                                        F.lit("&l="), part("location"), F.lit(SEARCH_SUFFIX)))
 
 
-def chains(s: DataFrame, parsed: DataFrame, origin: str = ORIGIN) -> DataFrame:
-    """(search_id, page_no, url): each search's chain of stored listing pages.
+def chains(s: DataFrame, parsed: DataFrame, origin: str = ORIGIN,
+           max_pages: int | None = None) -> DataFrame:
+    """(search_id, page_no, url): each search's chain of stored listing pages,
+    at most ``max_pages`` long when given.
 
     Chains depend only on the first URL, so each distinct first URL is walked
     once and shared by every search that starts there.
     """
     first = with_search_urls(s, origin).select("search_id", F.col("url").alias("start_url"))
     stored = parsed.filter(F.col("item") == 0).select("url")
-    walked = follow_chains(first.select("start_url"), next_links(parsed, origin), stored)
+    walked = follow_chains(first.select("start_url"), next_links(parsed, origin), stored,
+                           max_pages=max_pages)
     return first.join(walked, "start_url").select("search_id", "page_no", "url")
 
 
-def listings(s: DataFrame, parsed: DataFrame, origin: str = ORIGIN) -> DataFrame:
+def listings(s: DataFrame, parsed: DataFrame, origin: str = ORIGIN,
+             max_pages: int | None = None) -> DataFrame:
     """One record per (search, page, card) with the nine exported fields."""
     c = cards_with_descriptions(parsed, origin)
-    j = chains(s, parsed, origin).join(c, "url")
+    j = chains(s, parsed, origin, max_pages).join(c, "url")
     return j.select("search_id", "page_no", "card_no", "JobTitle", "Company", "Location",
                     "Salary", "Summary", "Description", "PostDate",
                     F.date_format("fetched_at", "yyyy-MM-dd").alias("ExtractDate"), "JobUrl")
@@ -140,9 +146,11 @@ def listings(s: DataFrame, parsed: DataFrame, origin: str = ORIGIN) -> DataFrame
 
 # --- jobs ------------------------------------------------------------------
 
-def search_urls(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
-    """The first listing-page URL of each search, built without encoding."""
-    return with_search_urls(searches(spark, data_dir), origin).select(
+def search_urls(spark: SparkSession, data_dir: str, origin: str = ORIGIN,
+                encode: bool = False) -> DataFrame:
+    """The first listing-page URL of each search, built without encoding
+    unless ``encode`` is set."""
+    return with_search_urls(searches(spark, data_dir), origin, encode).select(
         "search_id", "position", "location", "url")
 
 
@@ -151,9 +159,11 @@ def listing_next_links(spark: SparkSession, data_dir: str, origin: str = ORIGIN)
     return next_links(parsed_pages(crawl(spark, data_dir)), origin)
 
 
-def follow_next_links(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
+def follow_next_links(spark: SparkSession, data_dir: str, origin: str = ORIGIN,
+                      max_pages: int | None = None) -> DataFrame:
     """For each search, its chain of stored listing pages."""
-    return chains(searches(spark, data_dir), parsed_pages(crawl(spark, data_dir)), origin)
+    return chains(searches(spark, data_dir), parsed_pages(crawl(spark, data_dir)), origin,
+                  max_pages)
 
 
 def job_cards(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
@@ -174,9 +184,12 @@ def job_cards_with_descriptions(spark: SparkSession, data_dir: str,
                     "Description", "PostDate", "JobUrl")
 
 
-def job_listings(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
-    """Nine-field records for every card reachable from each search."""
-    return listings(searches(spark, data_dir), parsed_pages(crawl(spark, data_dir)), origin)
+def job_listings(spark: SparkSession, data_dir: str, origin: str = ORIGIN,
+                 max_pages: int | None = None) -> DataFrame:
+    """Nine-field records for every card reachable from each search (within
+    ``max_pages`` listing pages per search when given)."""
+    return listings(searches(spark, data_dir), parsed_pages(crawl(spark, data_dir)), origin,
+                    max_pages)
 
 
 def job_listings_dedup(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:

@@ -99,3 +99,15 @@ def test_search_export_round_trip(spark, crawl, tmp_path):
     parts = [f for f in os.listdir(out) if f.endswith(".csv")]
     with open(os.path.join(out, parts[0]), encoding="utf-8") as fh:
         assert fh.readline().rstrip("\n") == ",".join(jobs.RECORD_FIELDS)
+
+
+def test_page_limit_and_url_encoding(spark, crawl):
+    directory, _, chains = crawl
+    got = sorted(tuple(r) for r in jobs.follow_next_links(spark, directory, max_pages=2).collect())
+    want = sorted((sid, i, u) for sid, chain in chains.items()
+                  for i, u in enumerate(chain[:2], start=1))
+    assert got == want
+    plain = {r.search_id: r.url for r in jobs.search_urls(spark, directory).collect()}
+    encoded = {r.search_id: r.url for r in jobs.search_urls(spark, directory, encode=True).collect()}
+    assert set(plain) == set(encoded)
+    assert all(" " not in u for u in encoded.values())

@@ -1,8 +1,8 @@
 """Properties that hold whatever the data: a table has no differences with
 itself, swapping sides keeps the difference count, recoding and filling are
 idempotent, correlation matrices are symmetric, results do not depend on the
-number of shuffle partitions, the stream equals the batch job, and the staged
-coverage equals the direct one."""
+number of shuffle partitions or on the session time zone, the stream equals
+the batch job, and the staged coverage equals the direct one."""
 
 from __future__ import annotations
 
@@ -75,6 +75,20 @@ def test_results_do_not_depend_on_partition_count(spark, tables, job):
     assert one == many
 
 
+@pytest.mark.parametrize("job", [housing.clean_sale_date, products.product_prices,
+                                 panel.global_daily])
+def test_results_do_not_depend_on_session_time_zone(spark, tables, job):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = normalized(job(spark, tables).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        other = normalized(job(spark, tables).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == other
+
+
 def test_stream_equals_batch(spark, tables):
     stream = normalized(prices.stream_price_log(spark, tables).collect())
     batch = normalized(products.product_prices(spark, tables).collect())

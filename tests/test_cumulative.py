@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.cumulative import cumulative_sum, previous_value, running_total
@@ -102,3 +104,28 @@ def test_one_hot_group_is_split_across_tasks(spark):
     rows = {r.id: r.before for r in
             cumulative_sum(df, ["k"], ["id"], F.col("v"), "before", num_partitions=8).collect()}
     assert rows[9999] == sum(i % 7 for i in range(9999))
+
+
+ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 6),
+                          st.one_of(st.none(), st.integers(-5, 5))),
+                min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None)
+@given(ROWS, st.integers(1, 9))
+def test_operators_on_random_rows(spark, rows, parts):
+    data = [(i, k, t, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id long, k string, t int, v int")
+    before = {r.id: r.before for r in cumulative_sum(
+        df, ["k"], ["t", "id"], F.coalesce(F.col("v"), F.lit(0)).cast("long"), "before",
+        num_partitions=parts).collect()}
+    prev = {r.id: r.prev for r in previous_value(df, ["k"], ["t", "id"], "v", "prev",
+                                                 num_partitions=parts).collect()}
+    total = {r.id: r.total for r in running_total(df, ["k"], "t", F.col("v"), "total").collect()}
+    for i, k, t, _ in data:
+        same = [(t2, i2, v2) for (i2, k2, t2, v2) in data if k2 == k]
+        earlier = sorted(x for x in same if (x[0], x[1]) < (t, i))
+        assert before[i] == sum(v or 0 for _, _, v in earlier)
+        assert prev[i] == (earlier[-1][2] if earlier else None)
+        upto = [v for t2, _, v in same if t2 <= t and v is not None]
+        assert total[i] == (sum(upto) if upto else None)

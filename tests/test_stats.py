@@ -10,6 +10,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ledgerlight.operators import stats
 
@@ -155,3 +157,19 @@ def test_column_profile_counts_nan_as_missing(frame):
     n_c = sum(1 for r in rows if r[2] is None or math.isnan(r[2]))
     assert prof["c"].null_fraction == pytest.approx(n_c / len(rows))
     assert prof["k"].dtype == "double"
+
+
+PAIRS = st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 9).map(float)),
+                           st.one_of(st.none(), st.integers(0, 4).map(float))),
+                 min_size=2, max_size=50)
+
+
+@settings(max_examples=6, deadline=None)
+@given(PAIRS)
+def test_rank_correlations_on_random_pairs(spark, pairs):
+    df = spark.createDataFrame(pairs, "x double, y double")
+    present = [(x, y) for x, y in pairs if x is not None and y is not None]
+    for fn, ref in ((stats.kendall_matrix, _kendall_b), (stats.spearman_matrix, _spearman)):
+        got = fn(df, ["x", "y"]).collect()[0].y
+        want = ref(present)
+        assert (got is None and want is None) or got == pytest.approx(want, abs=1e-9), fn.__name__

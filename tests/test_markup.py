@@ -3,6 +3,9 @@ and the Spark extraction step that runs them inside tasks."""
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from ledgerlight.functions.markup import Field, Select, find_all, parse
 from ledgerlight.operators.extract import extract
 
@@ -57,3 +60,85 @@ def test_extract_emits_page_row_and_card_rows(spark):
     rows = sorted((r.page_id, r.item, r.price, r.href) for r in out.collect())
     assert rows == [(1, 0, "$12.50", None), (1, 1, None, "/a?x=1&y=2"), (1, 2, None, "/b"),
                     (2, 0, None, None), (3, 0, None, None)]
+
+
+# --- random documents --------------------------------------------------------
+
+TAGS = ("div", "span", "a", "p")
+WORDS = st.text(alphabet="ab &<>x", min_size=0, max_size=4)
+
+
+@st.composite
+def trees(draw, depth=0):
+    """(tag, attrs, children) with text children; rendered and parsed below."""
+    tag = draw(st.sampled_from(TAGS))
+    attrs = {}
+    if draw(st.booleans()):
+        attrs["class"] = " ".join(draw(st.lists(st.sampled_from(["k", "tapItem", "x"]),
+                                                min_size=1, max_size=2)))
+    if draw(st.booleans()):
+        attrs["id"] = draw(st.sampled_from(["price", "t"]))
+    n = 0 if depth >= 3 else draw(st.integers(0, 3))
+    children = []
+    for _ in range(n):
+        if draw(st.booleans()):
+            children.append(draw(WORDS))
+        else:
+            children.append(draw(trees(depth=depth + 1)))
+    return (tag, attrs, children)
+
+
+def _escape(text):
+    return text.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
+
+
+def _render(node):
+    if isinstance(node, str):
+        return _escape(node)
+    tag, attrs, children = node
+    attr = "".join(f' {k}="{_escape(v)}"' for k, v in attrs.items())
+    inner = "".join(_render(c) for c in children)
+    # Line breaks, void elements and comments add nothing to the text.
+    return f"<{tag}{attr}>{inner}<br><!-- note --></{tag}>"
+
+
+def _model_text(node):
+    if isinstance(node, str):
+        return node
+    return "".join(_model_text(c) for c in node[2])
+
+
+def _model_nodes(node):
+    if isinstance(node, str):
+        return []
+    out = [node]
+    for c in node[2]:
+        out += _model_nodes(c)
+    return out
+
+
+def _matches(node, sel):
+    tag, attrs, _ = node
+    if sel.tag is not None and tag != sel.tag:
+        return False
+    if sel.id is not None and attrs.get("id") != sel.id:
+        return False
+    if sel.class_token is not None and sel.class_token not in attrs.get("class", "").split():
+        return False
+    return True
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(trees(), min_size=1, max_size=3))
+def test_first_match_text_agrees_with_the_tree(forest):
+    html = "<html><body>" + "".join(_render(t) for t in forest) + "</body></html>"
+    root = parse(html)
+    nodes = [n for t in forest for n in _model_nodes(t)]
+    for sel in (Select(id="price"), Select(tag="a", class_token="tapItem"), Select(tag="span"),
+                Select(class_token="k")):
+        hits = [n for n in nodes if _matches(n, sel)]
+        want = _model_text(hits[0]) if hits else None
+        assert Field(sel).read(root) == want
+        assert len(find_all(root, sel)) == len(hits)
+        if hits:
+            assert Field(sel, attr="class").read(root) == hits[0][1].get("class")

@@ -32,10 +32,17 @@ def fill_from_peers(df: DataFrame, key: str, id_col: str, value: str) -> DataFra
 
 
 def keep_first_of_groups(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """Rows whose ``id_col`` is the lowest among rows with equal ``keys``
-    (NULLs equal). The lowest id per group comes from a partial aggregate."""
-    firsts = df.groupBy(*keys).agg(F.min(id_col).alias(id_col))
-    return df.join(firsts.select(id_col), id_col, "left_semi")
+    """The row with the lowest ``id_col`` among rows with equal ``keys``
+    (NULLs equal; ``id_col`` is unique, and rows without an id never win).
+
+    One ``min_by`` aggregate over whole rows: each task keeps one candidate
+    per group before the shuffle, so a group of any size sends one row per
+    task, and no second pass joins the winners back.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    firsts = (df.filter(F.col(id_col).isNotNull()).groupBy(*keys)
+              .agg(F.min_by(row, F.col(id_col)).alias("_row")))
+    return firsts.select("_row.*")
 
 
 def number_within_groups(df: DataFrame, keys: Sequence[str], id_col: str,

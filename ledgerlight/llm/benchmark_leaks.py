@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.session import ensure_checkpoint_dir
 from ledgerlight.sources.tables import read_table
 
 SHINGLE = 5
@@ -64,6 +65,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Null and wordless texts match nothing, and neither do rows without an id.
     Items' shingles are broadcast if there are at most ``broadcast_rows``.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     items = (items.select(F.col(item_id_col).alias("item_id"), _words(F.col(item_text_col)).alias("words"))
              .where("item_id IS NOT NULL AND size(words) > 0"))
     places = (items.select(F.size("words").alias("n"), F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))

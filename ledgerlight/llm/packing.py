@@ -23,6 +23,28 @@ def unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(data, dtype=chr(data[0]), offset=1)
 
 
+def pack_ids(ids: np.ndarray) -> bytes:
+    """Sorted 64-bit ids as the first one and the steps between them."""
+    return ids[:1].astype(np.int64).tobytes() + pack(np.diff(ids).astype(np.uint64))
+
+
+def unpack_ids(data: bytes) -> np.ndarray:
+    return np.cumsum(np.concatenate([np.frombuffer(data[:8], np.int64), unpack(data[8:]).astype(np.int64)]))
+
+
+def deal(ids: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Where the ids of each group are, in ascending order; an id's group is the same everywhere.
+
+    Partial results for many ids, made in many tasks, meet this way as one row
+    for each task and group instead of one for each id.
+    """
+    group = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(groups)
+    order = np.lexsort((ids, group))
+    ends = np.searchsorted(group[order], np.arange(groups + 1))
+    for g in np.flatnonzero(np.diff(ends)):
+        yield int(g), order[ends[g]:ends[g + 1]]
+
+
 def blocks(batches: Iterator[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, list]]:
     """Ids and texts (first and second column) in blocks of about ``limit`` text bytes
     and at most 65,000 rows; rows without an id are left out, a null text is empty."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.packing import blocks, group_count, pack, summed_table, unpack
+from ledgerlight.llm.packing import blocks, deal, group_count, pack, pack_ids, summed_table, unpack, unpack_ids
 from ledgerlight.llm.word_runs import run_hashes, word_hashes
 from ledgerlight.sources.tables import read_table
 
@@ -90,8 +90,8 @@ def _suffixes(batches, length: int, groups: int, split: list[np.ndarray]):
                               names=[field.split()[0] for field in _SUFFIXES.split(", ")])
 
 
-def _repeats(group: pa.Table) -> pa.Table:
-    """The codes of each document that an earlier one has."""
+def _repeats(group: pa.Table, groups: int) -> pa.Table:
+    """The codes of each document that an earlier one has, dealt by document."""
     ids, codes, done = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
     for row in group.select(["done", "base", "ids", "counts", "codes"]).to_pylist():
         ids.append(np.repeat(unpack(row["ids"]).astype(np.int64) + row["base"], unpack(row["counts"])))
@@ -104,20 +104,34 @@ def _repeats(group: pa.Table) -> pa.Table:
     start = np.concatenate([[True], node[1:] != node[:-1]])[:len(node)]
     least = ids[order][start][np.cumsum(start) - 1] if len(node) else ids[order]
     found = np.concatenate([order[ids[order] != least], np.flatnonzero(done)])
-    found = found[np.argsort(ids[found], kind="stable")]
-    owners, at = np.unique(ids[found], return_index=True)
-    parts = [_narrow(own) for own in np.split(codes[found], at[1:])] if len(found) else []
-    return pa.table({"id": owners, "codes": pa.array(parts, pa.binary())})
+    ids, codes = ids[found], codes[found]
+    rows = []
+    for number, at in deal(ids, groups):
+        own, counts = np.unique(ids[at], return_counts=True)
+        rows.append((number, pack_ids(own), pack(counts), _narrow(codes[at])))
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.table({name: pa.array(column, pa.binary() if k else pa.int32())
+                     for k, (name, column) in enumerate(zip(("grp", "ids", "counts", "codes"), columns))})
+
+
+def _gathered(group: pa.Table) -> pa.Table:
+    """One row for each document, with its repeated codes."""
+    rows = list(zip(*(group[name].to_pylist() for name in ("ids", "counts", "codes"))))
+    ids = np.concatenate([np.repeat(unpack_ids(own), unpack(counts)) for own, counts, _ in rows])
+    order = np.argsort(ids, kind="stable")
+    codes = np.concatenate([_wide(data) for *_, data in rows])[order]
+    owners, at = np.unique(ids[order], return_index=True)
+    return pa.table({"id": owners, "codes": pa.array([_narrow(own) for own in np.split(codes, at[1:])], pa.binary())})
 
 
 def _kept(batches, length: int):
     for batch in batches:
         rows = []
-        for text, repeats in zip(batch.column("text").to_pylist(), batch.column("repeats").to_pylist()):
+        for text, repeats in zip(batch.column("text").to_pylist(), batch.column("codes").to_pylist()):
             words = (text or "").encode().split()
             removed = np.zeros(len(words), bool)
             if repeats:
-                starts = np.isin(_codes(word_hashes(words), length), _wide(b"".join(repeats)))
+                starts = np.isin(_codes(word_hashes(words), length), _wide(repeats))
                 edges = np.zeros(len(words) + 1, np.int64)
                 edges[:len(starts)] += starts
                 edges[length:length + len(starts)] -= starts
@@ -145,9 +159,10 @@ def drop_repeated_runs(docs: DataFrame, length: int = 13, id_col: str = "doc_id"
     most = counts.sum() / len(PREFIXES) / groups / 8
     split = [part > most for part in np.split(counts, len(PREFIXES))]
     repeats = (docs.mapInArrow(partial(_suffixes, length=length, groups=groups, split=split), _SUFFIXES)
-               .groupBy("grp").applyInArrow(_repeats, "id long, codes binary")
-               .groupBy("id").agg(F.collect_list("codes").alias("repeats")))
-    return docs.join(repeats, "id", "left").select("id", "text", "repeats").mapInArrow(
+               .groupBy("grp").applyInArrow(lambda group: _repeats(group, groups),
+                                            "grp int, ids binary, counts binary, codes binary")
+               .groupBy("grp").applyInArrow(_gathered, "id long, codes binary"))
+    return docs.join(repeats, "id", "left").select("id", "text", "codes").mapInArrow(
         partial(_kept, length=length), "id long, n_words long, n_removed long, kept string")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.graphs import connected_components
-from ledgerlight.llm.packing import blocks, group_count, pack, summed_table, unpack
+from ledgerlight.llm.packing import blocks, deal, group_count, pack, summed_table, unpack
 from ledgerlight.llm.word_runs import LOWER, run_hashes, word_hashes
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
@@ -99,9 +99,20 @@ def _near(batches):
             yield pa.record_batch([pa.array(np.frombuffer(row[c], np.int64)) for c in "ab"], names=["a", "b"])
 
 
-def _shared(group: pa.Table) -> pa.Table:
+def _shared(group: pa.Table, groups: int) -> pa.Table:
+    """Links between documents that share a rare shingle, dealt by document."""
     ids = [np.frombuffer(i, np.int64)[unpack(d)] for i, d in zip(group["ids"].to_pylist(), group["doc"].to_pylist())]
     a, b, _ = _stars(np.frombuffer(b"".join(group["hashes"].to_pylist()), np.uint64), np.concatenate(ids))
+    rows = [(number, a[at].tobytes(), b[at].tobytes()) for number, at in deal(a, groups)]
+    columns = list(zip(*rows)) or [()] * 3
+    return pa.table({name: pa.array(column, pa.binary() if k else pa.int32())
+                     for k, (name, column) in enumerate(zip(("grp", "a", "b"), columns))})
+
+
+def _distinct(group: pa.Table) -> pa.Table:
+    """Each link once, whatever number of shingles made it."""
+    pairs = np.stack([np.frombuffer(b"".join(group[name].to_pylist()), np.int64) for name in "ab"])
+    a, b = np.unique(pairs, axis=1)
     return pa.table({"a": a, "b": b})
 
 
@@ -176,7 +187,8 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     known = staged.where("grp = -1").select("ids", "sizes", "sets").mapInArrow(_documents, "id long, size long, set binary")
     near = (staged.where("grp = -1").select("a", "b").mapInArrow(_near, "a long, b long")
             .unionByName(staged.where("grp >= 0").select("grp", "ids", "hashes", "doc").groupBy("grp")
-                         .applyInArrow(_shared, "a long, b long")))
+                         .applyInArrow(lambda group: _shared(group, groups), "grp int, a binary, b binary")
+                         .groupBy("grp").applyInArrow(_distinct, "a long, b long")))
     candidates = connected_components(near)
 
     # One document stands for all with its set of shingles.

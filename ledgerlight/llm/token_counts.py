@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.packing import blocks, group_count, pack, unpack
+from ledgerlight.llm.packing import blocks, deal, group_count, pack, pack_ids, unpack, unpack_ids
 from ledgerlight.llm.pretokens import default_tokenizer, library_ids, units
 from ledgerlight.sources.tables import read_table
 
@@ -60,27 +60,53 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def _weighed(batches, path: str):
-    """Partial sums per document: frequency times pieces, over one row's pre-tokens."""
+def _weighed(batches, path: str, groups: int):
+    """Partial sums per document, frequency times pieces, dealt by document."""
     known: dict[str, int] = {}
     tokenizer = library_ids(path)
+    parts, size = [], 0
     for batch in batches:
         for row in range(batch.num_rows):
             ids, n_bytes, tokens, held, doc, times = (batch.column(c)[row].as_py() for c in range(1, 7))
             ids = np.frombuffer(ids, np.int64)
+            sums = np.zeros((2, len(ids)), np.int64)
             if n_bytes:
-                sums, size = np.zeros(len(ids), np.int64), unpack(n_bytes).astype(np.int64)
+                sums[0] = unpack(n_bytes)
             else:
                 new = [token for token in tokens if token not in known]
-                if len(known) + len(new) > 2_000_000:
+                if len(known) + len(new) > 1_000_000:
                     known, new = {}, tokens
                 known.update(zip(new, map(len, tokenizer.encode(new))))
                 pieces = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
-                weights = np.repeat(pieces, unpack(held)) * unpack(times).astype(np.int64)
-                sums = np.zeros(len(ids), np.int64)
-                np.add.at(sums, unpack(doc), weights)
-                size = np.zeros(len(ids), np.int64)
-            yield pa.record_batch([pa.array(ids), pa.array(size), pa.array(sums)], names=["id", "n_bytes", "n_tokens"])
+                np.add.at(sums[1], unpack(doc), np.repeat(pieces, unpack(held)) * unpack(times).astype(np.int64))
+            parts.append((ids, sums))
+            size += len(ids)
+            if size > 2_000_000:
+                yield from _dealt(parts, groups)
+                parts, size = [], 0
+    if parts:
+        yield from _dealt(parts, groups)
+
+
+def _total(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, own = np.unique(np.concatenate([ids for ids, _ in parts]), return_inverse=True)
+    sums = np.zeros((2, len(ids)), np.int64)
+    np.add.at(sums, (slice(None), own), np.concatenate([part for _, part in parts], axis=1))
+    return ids, sums
+
+
+def _dealt(parts: list[tuple[np.ndarray, np.ndarray]], groups: int):
+    ids, sums = _total(parts)
+    for group, at in deal(ids, groups):
+        yield pa.record_batch([pa.array([group], pa.int32()), *(
+            pa.array([data], pa.binary()) for data in (pack_ids(ids[at]), pack(sums[0, at]), pack(sums[1, at])))],
+            names=["grp", "ids", "n_bytes", "n_tokens"])
+
+
+def _summed(group: pa.Table) -> pa.Table:
+    rows = zip(*(group[name].to_pylist() for name in ("ids", "n_bytes", "n_tokens")))
+    ids, sums = _total([(unpack_ids(a), np.stack([unpack(b), unpack(c)]).astype(np.int64)) for a, b, c in rows])
+    return pa.table({"id": ids, "n_bytes": sums[0], "n_tokens": sums[1]})
 
 
 def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,8 +120,8 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     return (narrow.mapInArrow(partial(_frequencies, groups=groups), _FREQUENCIES)
             .repartition(groups, "grp")
-            .mapInArrow(partial(_weighed, path=tokenizer), "id long, n_bytes long, n_tokens long")
-            .groupBy("id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens")))
+            .mapInArrow(partial(_weighed, path=tokenizer, groups=groups), "grp int, ids binary, n_bytes binary, n_tokens binary")
+            .groupBy("grp").applyInArrow(_summed, "id long, n_bytes long, n_tokens long"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = None,

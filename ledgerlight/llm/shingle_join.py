@@ -9,6 +9,7 @@ size. Equal sets are multiplied once.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -37,6 +38,11 @@ def shingle_set(text: str, length: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(length, max(1, len(words)))))
 
 
+def _scale(size: int, percent: int) -> int:
+    """Class of sizes; linked sets are in the same one or in neighbouring ones."""
+    return int(math.log(size + 0.5) / math.log(100 / percent)) if percent < 100 else size
+
+
 def _slots(batches, length: int) -> np.ndarray:
     table = np.zeros(SLOTS, np.int64)
     for _, texts in blocks(batches, 4 << 20):
@@ -68,8 +74,11 @@ def _prefixes(batches, length: int, percent: int, groups: int, common):
                 # A set that is similar enough shares all but so many of its shingles.
                 keep = len(found) - -(-percent * len(found) // 100) + 1
                 rank = (common[found % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
-                hashes.append(found[np.argsort(rank)[:keep]])
-                doc.append(np.full(keep, k))
+                # Under a size class and the one below, so that only sets of similar size meet.
+                scale = _scale(len(found), percent)
+                rarest = found[np.argsort(rank)[:keep]]
+                hashes += [rarest ^ np.uint64(size * 0x9E3779B97F4A7C15 % 2**64) for size in (scale, scale + 1)]
+                doc.append(np.full(2 * keep, k))
         hashes, doc = np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([np.zeros(0, int), *doc])
         a, b, own = _stars(hashes, doc)
         hashes, doc = hashes[own], doc[own]
@@ -119,8 +128,8 @@ def _distinct(group: pa.Table) -> pa.Table:
 def _sets(batches, length: int):
     for batch in batches:
         sets = [shingle_set(text, length).tobytes() for text in batch.column("text").to_pylist()]
-        yield pa.record_batch([batch.column("id"), batch.column("component"), batch.column("tiles"),
-                               pa.array(sets, pa.binary())], names=["id", "component", "tiles", "shingles"])
+        yield pa.record_batch([batch.column("id"), pa.array(sets, pa.binary()), batch.column("places")],
+                              names=["id", "shingles", "places"])
 
 
 def similar_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -192,17 +201,23 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     candidates = connected_components(near)
 
     # One document stands for all with its set of shingles.
-    first = known.where("size > 0").groupBy("set").agg(F.min("id").alias("first"))
-    copies = known.join(first, "set").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
-    rows = candidates.join(first.select(F.col("first").alias("id")), "id")
-    sizes = rows.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"), F.count("*").alias("n"))
-    rows = rows.join(sizes.where("n > 1"), "component").select("id", "component", "tiles")
-    sets = (docs.where("text IS NOT NULL").join(rows, "id").select("id", "component", "tiles", "text")
-            .mapInArrow(partial(_sets, length=length), "id long, component long, tiles int, shingles binary"))
-    # Tile (i, j) multiplies part i of a component with part j, so a document is in as many tiles as there are parts.
-    own = F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int")
-    tiled = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    links = (tiled.groupBy("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    first = known.where("size > 0").groupBy("set").agg(F.min("id").alias("first"), F.max("size").alias("size"))
+    copies = known.select("id", "set").join(first, "set").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
+    # Linked sets are in the same class of sizes or in neighbouring ones, so a document meets its own and the one below.
+    scale = F.floor(F.log(F.col("size") + 0.5) / math.log(100 / percent)) if percent < 100 else F.col("size")
+    rows = (candidates.join(first.select(F.col("first").alias("id"), scale.alias("scale")), "id")
+            .select("id", "component", F.explode(F.array(F.col("scale"), F.col("scale") - 1)).alias("scale")))
+    parts = rows.groupBy("component", "scale").agg(F.count("*").alias("n"), F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
+    rows = (rows.join(parts.where("n > 1"), ["component", "scale"])
+            .groupBy("id").agg(F.collect_list(F.struct("component", "scale", "parts")).alias("places")))
+    sets = (docs.where("text IS NOT NULL").join(rows, "id").select("id", "text", "places")
+            .mapInArrow(partial(_sets, length=length),
+                        "id long, shingles binary, places array<struct<component: long, scale: long, parts: int>>"))
+    # Tile (i, j) multiplies part i of a class with part j, so a document is in as many tiles as there are parts.
+    tiled = (sets.select("id", "shingles", F.explode("places").alias("at")).select("id", "shingles", "at.*")
+             .withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    links = (tiled.groupBy("component", "scale", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
              .applyInArrow(lambda tile: _linked(tile, percent), "a long, b long"))
     components = connected_components(links.unionByName(copies))
     return (known.join(components, "id", "left")

@@ -81,6 +81,10 @@ class _TreeBuilder(HTMLParser):
                 del self.open[depth:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        # A section of unknown kind, like <![foo[x]]>, is skipped as browsers do.
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         if self.open[-1].tag not in NON_TEXT_ELEMENTS:
             self.open[-1].children.append(data)
@@ -90,11 +94,8 @@ def parse(html: str | None) -> Element:
     """The element tree of a page; broken markup never raises."""
     builder = _TreeBuilder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root
 
 

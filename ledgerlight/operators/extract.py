@@ -26,11 +26,13 @@ from ledgerlight.session import ship_package
 def extract(pages: DataFrame, html_col: str, keep: Sequence[str],
             page_fields: Mapping[str, Field],
             card: Select | None = None,
-            card_fields: Mapping[str, Field] | None = None) -> DataFrame:
+            card_fields: Mapping[str, Field] | None = None,
+            parse_tasks: int | None = None) -> DataFrame:
     """Parse every page once and return page fields and card records.
 
     ``keep`` columns are copied to every output row. A field that is not on
-    the page (or card) is NULL.
+    the page (or card) is NULL. Pages are parsed in the tasks that read them;
+    ``parse_tasks`` deals them to that many tasks first.
     """
     ship_package(pages.sparkSession)
     card_fields = dict(card_fields or {})
@@ -68,24 +70,10 @@ def extract(pages: DataFrame, html_col: str, keep: Sequence[str],
                     pass
             yield out
 
-    return spread(pages.select(*keep, html_col)).mapInPandas(run, schema)
-
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Pages that arrive in fewer splits than the cluster has task slots (a
-    few large files, each one row group) are first spread round-robin.
-
-    Parsing is CPU-bound Python, so one shuffle of the page text is cheap
-    beside parsing everything in a handful of tasks. A large table already
-    has more splits than slots and is parsed where it was read. Streams are
-    left as they come: their parallelism is the files of each micro-batch.
-    """
-    if pages.isStreaming:
-        return pages
-    slots = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < slots:
-        return pages.repartition(slots)
-    return pages
+    pages = pages.select(*keep, html_col)
+    if parse_tasks:
+        pages = pages.repartition(parse_tasks)
+    return pages.mapInPandas(run, schema)
 
 
 def latest_per_key(rows: DataFrame, key: str, time_col: str, id_col: str) -> DataFrame:

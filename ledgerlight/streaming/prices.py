@@ -82,11 +82,14 @@ def log_rows(snapshots: DataFrame) -> DataFrame:
 
 
 def alert_rows(snapshots: DataFrame, bound=PRICE_BOUND) -> DataFrame:
-    """Snapshots priced strictly below ``bound``; unparseable prices never alert."""
-    obs = distinct_observations(snapshots).select(
+    """Snapshots priced strictly below ``bound``; unparseable prices never alert.
+
+    Only alerts are de-duplicated, so the state holds no other snapshots.
+    """
+    obs = observations(page_fields(snapshots)).select(
         "snapshot_id", "url", "ProductName",
         parsed_price(F.col("Price")).alias("price"), "DateScraped")
-    return obs.filter(F.col("price") < F.lit(bound).cast("decimal(18,2)"))
+    return obs.filter(F.col("price") < F.lit(bound).cast("decimal(18,2)")).dropDuplicates(["snapshot_id"])
 
 
 def _trigger(writer, trigger: str | None):
@@ -116,7 +119,7 @@ def start_price_alerts(snapshots: DataFrame, alert_dir: str, checkpoint_dir: str
 
 
 def read_price_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return read_csv(spark, log_dir, STREAM_LOG_SCHEMA)
+    return read_csv(spark, log_dir, STREAM_LOG_SCHEMA, empty_as_null=False)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
@@ -129,6 +132,11 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _table_files(data_dir: str) -> str:
+    """A pattern that finds the page table as one file and as a folder of part files."""
+    return f"{data_dir.rstrip('/')}/product_pages.parquet*"
+
+
 def stream_price_log(spark: SparkSession, data_dir: str, log_dir: str | None = None,
                      checkpoint_dir: str | None = None) -> DataFrame:
     """Run the price log over the snapshots in ``data_dir`` until it has
@@ -136,14 +144,12 @@ def stream_price_log(spark: SparkSession, data_dir: str, log_dir: str | None = N
 
     The stream runs on its five-second trigger; given the same ``log_dir``
     and ``checkpoint_dir`` a second run appends only snapshots that arrived
-    since the first. The table in ``data_dir`` is a landed backlog, so its
-    pages are spread over the cluster's task slots before parsing.
+    since the first.
     """
     run = fresh_dir(spark, "price-log-stream")
     log_dir = log_dir or f"{run}/log"
     checkpoint_dir = checkpoint_dir or f"{run}/checkpoint"
-    stream = snapshot_stream(spark, data_dir, "product_pages.parquet",
-                             spread=spark.sparkContext.defaultParallelism)
+    stream = snapshot_stream(spark, _table_files(data_dir))
     run_until_caught_up(start_price_log(stream, log_dir, checkpoint_dir))
     return read_price_log(spark, log_dir)
 
@@ -156,7 +162,6 @@ def stream_price_alerts(spark: SparkSession, data_dir: str, bound=PRICE_BOUND,
     run = fresh_dir(spark, "price-alerts-stream")
     alert_dir = alert_dir or f"{run}/alerts"
     checkpoint_dir = checkpoint_dir or f"{run}/checkpoint"
-    stream = snapshot_stream(spark, data_dir, "product_pages.parquet",
-                             spread=spark.sparkContext.defaultParallelism)
+    stream = snapshot_stream(spark, _table_files(data_dir))
     run_until_caught_up(start_price_alerts(stream, alert_dir, checkpoint_dir, bound))
-    return spark.read.parquet(alert_dir)
+    return spark.read.schema(alert_rows(stream, bound).schema).parquet(alert_dir)

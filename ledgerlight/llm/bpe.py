@@ -127,7 +127,7 @@ class PrefixBpe:
 def prefix_bpe(path: str) -> tuple[PrefixBpe, UnitIds]:
     """The codec and the ids it found so far, kept for as long as the Python process lives."""
     codec = PrefixBpe(path)
-    return codec, UnitIds(lambda units: list(map(codec.encode, units)))
+    return codec, UnitIds(lambda units: [np.array(codec.encode(unit), "<u4").tobytes() for unit in units])
 
 
 def _encoded(batches, path: str):

@@ -16,6 +16,7 @@ import numpy as np
 SPACE = "\t-\r \x85\xa0  -     　"
 _UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 _RUN = re.compile(f" (?=[{SPACE}])")
+_SPACES = frozenset(re.findall(f"[{SPACE}]", "".join(map(chr, range(0x3001)))))
 #: Units kept at a time, and the longest that is kept.
 KEPT, LONGEST = 500_000, 64
 
@@ -36,7 +37,7 @@ def units(text: str) -> list[str]:
 class UnitIds(dict):
     """Each unit's ids as little-endian 32-bit integers, worked out at its first use.
 
-    ``encode`` takes a list of units and returns their lists of ids.
+    ``encode`` takes a list of units and returns the ids of each in that form.
     """
 
     def __init__(self, encode):
@@ -45,15 +46,14 @@ class UnitIds(dict):
     def texts(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         cut = [units(text) for text in texts]
-        new = list(set().union(*cut).difference(self))
+        found = [list(map(self.get, part)) for part in cut]
+        new = list({unit for part, ids in zip(cut, found) if None in ids for unit, own in zip(part, ids) if own is None})
+        fresh = dict(zip(new, self.encode(new)))
+        joined = [b"".join([fresh[unit] if own is None else own for unit, own in zip(part, ids)] if None in ids else ids)
+                  for part, ids in zip(cut, found)]
         if len(self) + len(new) > KEPT:
             self.clear()
-            new = list(set().union(*cut))
-        self.update(zip(new, [np.array(ids, "<u4").tobytes() for ids in self.encode(new)]))
-        joined = [b"".join(map(self.__getitem__, part)) for part in cut]
-        for unit in new:
-            if len(unit) > LONGEST:
-                del self[unit]
+        self.update((unit, ids) for unit, ids in fresh.items() if len(unit) <= LONGEST)
         return joined
 
 
@@ -70,7 +70,27 @@ def load_tokenizer(path: str):
 
 @lru_cache(maxsize=2)
 def library_ids(path: str) -> UnitIds:
-    """Ids by the tokenizers library, kept for as long as the Python process lives."""
+    """Ids by the tokenizers library, kept for as long as the Python process lives.
+
+    Units that begin with white space and end without it are encoded as one
+    text, as they would stand in a document, and the ids are cut by the bytes
+    they stand for: a call for each unit costs more than its ids.
+    """
     tokenizer = load_tokenizer(path)
-    return UnitIds(lambda units: [
-        found.ids for found in tokenizer.encode_batch_fast(units, add_special_tokens=False)])
+    vocab = tokenizer.get_vocab()
+    n_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
+    n_bytes[list(vocab.values())] = list(map(len, vocab))  # one letter for each byte
+
+    def encode(new: list[str]) -> list[bytes]:
+        inner = [unit for unit in new if unit and unit[0] in _SPACES and unit[-1] not in _SPACES]
+        ids = np.array(tokenizer.encode("".join(inner), add_special_tokens=False).ids, "<u4")
+        ends = np.cumsum([len(unit.encode()) for unit in inner])
+        cuts = [0, *(4 * np.searchsorted(np.cumsum(n_bytes[ids]), ends, "right")).tolist()]
+        data = ids.tobytes()
+        known = dict(zip(inner, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
+        rest = [unit for unit in new if unit not in known]
+        known.update(zip(rest, [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(
+            rest, add_special_tokens=False)]))
+        return [known[unit] for unit in new]
+
+    return UnitIds(encode)

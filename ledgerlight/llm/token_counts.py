@@ -76,7 +76,7 @@ def _weighed(batches, path: str, groups: int):
                 new = [token for token in tokens if token not in known]
                 if len(known) + len(new) > 1_000_000:
                     known, new = {}, tokens
-                known.update(zip(new, map(len, tokenizer.encode(new))))
+                known.update(zip(new, [len(ids) // 4 for ids in tokenizer.encode(new)]))
                 pieces = np.fromiter(map(known.__getitem__, tokens), np.int64, len(tokens))
                 np.add.at(sums[1], unpack(doc), np.repeat(pieces, unpack(held)) * unpack(times).astype(np.int64))
             parts.append((ids, sums))

@@ -222,8 +222,9 @@ def _assemble(df: DataFrame, features: Sequence[str], values: DataFrame) -> Data
 
 
 def _tie_pairs(counts: Column) -> Column:
-    n = counts.cast("long")
-    return n * (n - 1) / 2
+    """Ordered pairs of rows within a group: exact beyond 64 bits."""
+    n = counts.cast("decimal(20,0)")
+    return n * (n - 1)
 
 
 def _pinned(cells: DataFrame) -> DataFrame:
@@ -265,12 +266,13 @@ def kendall_values(cells: DataFrame) -> DataFrame:
                             F.when(F.col("bit") == 0, F.col("c")).otherwise(F.lit(0)).cast("long"),
                             "below")
     concordant = (summed.filter(F.col("bit") == 1)
-                  .groupBy("pair").agg(F.sum(F.col("c") * F.col("below")).alias("conc")))
+                  .groupBy("pair").agg(F.sum(F.col("c").cast("decimal(20,0)") * F.col("below")).alias("conc")))
 
     stats = (per_pair.join(tx, "pair").join(ty, "pair").join(concordant, "pair", "left")
-             .fillna(0, ["conc"]))
-    n0 = F.col("n") * (F.col("n") - 1) / 2
-    s = 2 * F.col("conc") - (n0 - F.col("tx")) + (F.col("ty") - F.col("txy"))
+             .withColumn("conc", F.coalesce("conc", F.lit(0))))
+    # Ties are counted as ordered pairs, and so are all others: each concordant one counts four times in s.
+    n0 = _tie_pairs(F.col("n"))
+    s = 4 * F.col("conc") - (n0 - F.col("tx")) + (F.col("ty") - F.col("txy"))
     den = (n0 - F.col("tx")).cast("double") * (n0 - F.col("ty")).cast("double")
     tau = F.when((F.col("n") >= 2) & (den > 0),
                  F.least(F.lit(1.0), F.greatest(F.lit(-1.0), s.cast("double") / F.sqrt(den))))

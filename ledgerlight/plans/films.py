@@ -8,13 +8,12 @@ of the free-text release column. The statistics run on the prepared rows.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import first_year
 from ledgerlight.operators import stats
+from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import MOVIES_SCHEMA, read_table
 
 # Numeric features of the correlation study, in matrix order.
@@ -114,32 +113,27 @@ def budget_gross_fitted_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.fitted_points(prepared(spark, data_dir), "budget", "gross")
 
 
-@dataclass
-class FilmStudy:
-    profile_raw: DataFrame
-    profile_complete: DataFrame
-    prepared: DataFrame
-    pearson: DataFrame
-    pairs: DataFrame
-    strong: DataFrame
-
-
-def run_film_study(spark: SparkSession, data_dir: str,
-                   bound: float = STRONG_BOUND) -> FilmStudy:
-    """The whole analysis, with every intermediate result kept for reporting."""
-    raw = movies(spark, data_dir)
-    complete = stats.drop_incomplete(raw)
-    prep = prepare(raw)
-    pearson = stats.pearson_matrix(prep, FEATURES)
-    pairs = stats.matrix_pairs(pearson, FEATURES)
-    return FilmStudy(stats.column_profile(raw), stats.column_profile(complete),
-                     prep.orderBy(F.col("gross").desc()), pearson, pairs,
-                     strong_pairs(pairs, bound))
-
-
-def film_correlation_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole film analysis; returns the strongly correlated pairs."""
-    return run_film_study(spark, data_dir).strong
+def film_correlation_study(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """The whole film analysis; returns the strongly correlated pairs.
+
+    Its other results are tables in ``out_dir``, which must not hold any of
+    them yet (a fresh folder by default): ``profile_raw`` and
+    ``profile_complete``, the missing-value profiles before and after
+    incomplete rows go; ``prepared`` films; the ``pearson`` matrix; and all
+    ``pairs`` of features.
+    """
+    base = out_dir or fresh_dir(spark, "film-study")
+
+    def stored(name: str, result: DataFrame) -> DataFrame:
+        result.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    stored("profile_raw", movie_column_profile(spark, data_dir))
+    stored("profile_complete", stats.column_profile(stats.drop_incomplete(movies(spark, data_dir))))
+    stored("prepared", film_prepare(spark, data_dir))
+    pearson = stored("pearson", film_corr_pearson(spark, data_dir))
+    return strong_pairs(stored("pairs", stats.matrix_pairs(pearson, FEATURES)))
 
 
 # --- the same results in SQL -----------------------------------------------

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import half_toward_zero, percent
 from ledgerlight.functions.text import equals_loosely, in_loosely, text_to_long
-from ledgerlight.operators.cumulative import running_total
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
@@ -224,8 +223,13 @@ def joined_doses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_running_doses(joined: DataFrame, out: str = "VaxDoseRollingCount") -> DataFrame:
-    """Add the per-location running total of doses (same-date rows share it)."""
-    return running_total(joined, ["location"], "date", text_to_long("new_vaccinations"), out)
+    """Add the per-location running total of doses (same-date rows share it).
+
+    A location has about one row a day, so its rows fit one window.
+    """
+    frame = (Window.partitionBy("location").orderBy("date")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return joined.withColumn(out, F.sum(text_to_long("new_vaccinations")).over(frame))
 
 
 def doses_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,6 +343,8 @@ DASHBOARD_EXTRACTS = {
     "infection_by_location": infection_by_location,
     "infection_by_location_date": infection_by_location_date,
     "reported_vaccinations": reported_vaccinations,
+    "vaccinated_percent_daily": vaccinated_percent_daily,
+    "cases_deaths_series": cases_deaths_series,
 }
 
 

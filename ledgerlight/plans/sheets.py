@@ -10,8 +10,6 @@ is one full outer join on the position key plus column expressions.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from ledgerlight.operators.cells import (align_cells, classify_diff, diff_cells,
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 DIFF_COLUMNS = ("row_no", "col_no", "a_value", "b_value", "a_struck", "b_struck")
 
 
@@ -78,16 +74,18 @@ def sheet_gap_analysis(spark: SparkSession, data_dir: str,
                        out_dir: str | None = None) -> DataFrame:
     """The whole comparison: rewrite the report table and announce the count.
 
-    The report table at ``out_dir`` (a fresh folder by default) is replaced;
-    the returned rows are read back from it, and the message
-    ``'<n> cells contain different data.'`` is logged.
+    The report table at ``out_dir`` (a fresh folder by default) is replaced,
+    and so is the view ``sheet_gap_report``, which always shows the latest
+    report. The returned rows are read back from the table, and the message
+    ``'<n> cells contain different data.'`` is printed.
     """
     path = out_dir or fresh_dir(spark, "gap-report")
     report = _classified(spark, data_dir).select(
         "row_no", "col_no", report_text().alias("report"), "kind", "struck_side")
     report.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    log.info("%s", gap_message(stored))
+    stored.createOrReplaceTempView("sheet_gap_report")
+    print(gap_message(stored))
     return stored
 
 

@@ -183,4 +183,5 @@ def test_price_log_export_reads_back_every_observation(spark, tables, tmp_path):
     want = sorted(((o["ProductName"], o["Price"], o["DateScraped"])
                    for o in _observations(directory).values()), key=repr)
     assert got == want
-    assert len([f for f in os.listdir(log) if f.endswith(".csv")]) >= 2
+    for folder in (log, os.path.join(log, "appended")):
+        assert [f for f in os.listdir(folder) if f.endswith(".csv")]

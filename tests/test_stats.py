@@ -125,6 +125,16 @@ def test_kendall_matrix_is_exact_tau_b(frame):
     _check(stats.kendall_matrix(frame, FEATURES), _rows(), _kendall_b)
 
 
+def test_kendall_of_four_billion_equal_rows_a_cell(spark):
+    many = 4_000_000_000
+    cells = spark.createDataFrame([(0, 1.0, 1.0, many), (0, 2.0, 2.0, many), (0, 3.0, 1.0, many)],
+                                  "pair int, x double, y double, c long")
+    # Pairs between cells: one concordant, one discordant, one tied in y.
+    assert stats.kendall_values(cells).first().value == pytest.approx(0.0, abs=1e-12)
+    rising = cells.where("x < 3")
+    assert stats.kendall_values(rising).first().value == pytest.approx(1.0, abs=1e-12)
+
+
 def test_kendall_binned_is_close_to_exact(frame):
     exact = {r.feature: r for r in stats.kendall_matrix(frame, FEATURES).collect()}
     binned = {r.feature: r for r in stats.kendall_binned_matrix(frame, FEATURES, bins=64).collect()}

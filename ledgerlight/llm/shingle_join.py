@@ -26,8 +26,10 @@ from ledgerlight.sources.tables import read_table
 
 #: Slots of the frequency table that orders shingles; its size is the same for any corpus.
 SLOTS = 1 << 19
-#: Documents on one side of a tile, and shingles multiplied at a time.
-TILE, COLUMNS = 1500, 4096
+#: Documents on one side of a tile, and rows and shingles multiplied at a time.
+TILE, ROWS, COLUMNS = 3000, 512, 2048
+#: Size steps in a class; a step is the largest ratio between the sizes of linked sets.
+STEPS = 2
 
 _PREFIXES = "grp int, ids binary, sizes binary, sets binary, hashes binary, doc binary, a binary, b binary"
 
@@ -38,9 +40,14 @@ def shingle_set(text: str, length: int) -> np.ndarray:
     return np.unique(run_hashes(words, min(length, max(1, len(words)))))
 
 
-def _scale(size: int, percent: int) -> int:
-    """Class of sizes; linked sets are in the same one or in neighbouring ones."""
-    return int(math.log(size + 0.5) / math.log(100 / percent)) if percent < 100 else size
+def size_classes(size: int, percent: int) -> list[int]:
+    """Classes of sizes that a set is in; linked sets share one.
+
+    That is its own class and, for a set within a step of the border, the one below.
+    """
+    step = math.log(size + 0.5) / math.log(100 / percent) if percent < 100 else size
+    own = int(step // STEPS)
+    return [own, own - 1] if step - own * STEPS < 1 + 1e-6 else [own]
 
 
 def _slots(batches, length: int) -> np.ndarray:
@@ -74,11 +81,11 @@ def _prefixes(batches, length: int, percent: int, groups: int, common):
                 # A set that is similar enough shares all but so many of its shingles.
                 keep = len(found) - -(-percent * len(found) // 100) + 1
                 rank = (common[found % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
-                # Under a size class and the one below, so that only sets of similar size meet.
-                scale = _scale(len(found), percent)
+                # Under size classes, so that only sets of similar size meet.
+                scales = size_classes(len(found), percent)
                 rarest = found[np.argsort(rank)[:keep]]
-                hashes += [rarest ^ np.uint64(size * 0x9E3779B97F4A7C15 % 2**64) for size in (scale, scale + 1)]
-                doc.append(np.full(2 * keep, k))
+                hashes += [rarest ^ np.uint64(scale * 0x9E3779B97F4A7C15 % 2**64) for scale in scales]
+                doc.append(np.full(len(scales) * keep, k))
         hashes, doc = np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([np.zeros(0, int), *doc])
         a, b, own = _stars(hashes, doc)
         hashes, doc = hashes[own], doc[own]
@@ -125,9 +132,20 @@ def _distinct(group: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def _narrow(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: enough to tell the shingles of two documents apart."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _wide(data: bytes) -> np.ndarray:
+    table = np.zeros((len(data) // 6, 8), np.uint8)
+    table[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return table.view("<u8")[:, 0]
+
+
 def _sets(batches, length: int):
     for batch in batches:
-        sets = [shingle_set(text, length).tobytes() for text in batch.column("text").to_pylist()]
+        sets = [_narrow(shingle_set(text, length)) for text in batch.column("text").to_pylist()]
         yield pa.record_batch([batch.column("id"), pa.array(sets, pa.binary()), batch.column("places")],
                               names=["id", "shingles", "places"])
 
@@ -151,7 +169,8 @@ def similar_rows(sets: list[np.ndarray], percent: int) -> np.ndarray:
         table[row[a:b], code[a:b] - start] = 1
         used = np.unique(row[a:b])
         part = table[used]
-        overlap[np.ix_(used, used)] += part @ part.T
+        for first in range(0, len(used), ROWS):
+            overlap[np.ix_(used[first:first + ROWS], used)] += part[first:first + ROWS] @ part.T
     label = np.full(len(sets), -1)
     for k in range(len(sets)):
         if label[k] < 0:
@@ -169,7 +188,7 @@ def _linked(group: pa.Table, percent: int) -> pa.Table:
     ids = group["id"].to_numpy()
     order = np.argsort(ids)
     sets = group["shingles"].to_pylist()
-    label = similar_rows([np.frombuffer(sets[k], np.uint64) for k in order], percent)
+    label = similar_rows([_wide(sets[k]) for k in order], percent)
     ids = ids[order]
     own = label != np.arange(len(ids))
     return pa.table({"a": ids[own], "b": ids[label[own]]})
@@ -203,10 +222,12 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # One document stands for all with its set of shingles.
     first = known.where("size > 0").groupBy("set").agg(F.min("id").alias("first"), F.max("size").alias("size"))
     copies = known.select("id", "set").join(first, "set").select(F.col("id").alias("a"), F.col("first").alias("b")).where("a <> b")
-    # Linked sets are in the same class of sizes or in neighbouring ones, so a document meets its own and the one below.
-    scale = F.floor(F.log(F.col("size") + 0.5) / math.log(100 / percent)) if percent < 100 else F.col("size")
-    rows = (candidates.join(first.select(F.col("first").alias("id"), scale.alias("scale")), "id")
-            .select("id", "component", F.explode(F.array(F.col("scale"), F.col("scale") - 1)).alias("scale")))
+    # The same classes as in size_classes.
+    step = F.log(F.col("size") + 0.5) / math.log(100 / percent) if percent < 100 else F.col("size").cast("double")
+    own = F.floor(step / STEPS)
+    scales = F.when(step - own * STEPS < 1 + 1e-6, F.array(own, own - 1)).otherwise(F.array(own))
+    rows = (candidates.join(first.select(F.col("first").alias("id"), scales.alias("scales")), "id")
+            .select("id", "component", F.explode("scales").alias("scale")))
     parts = rows.groupBy("component", "scale").agg(F.count("*").alias("n"), F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
     rows = (rows.join(parts.where("n > 1"), ["component", "scale"])
             .groupBy("id").agg(F.collect_list(F.struct("component", "scale", "parts")).alias("places")))

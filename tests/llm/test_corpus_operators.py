@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlight.llm.benchmark_leaks import find_leaks
 from ledgerlight.llm.repeated_runs import drop_repeated_runs
 from ledgerlight.llm.secret_scan import scan_secrets
-from ledgerlight.llm.shingle_join import shingle_components
+from ledgerlight.llm.shingle_join import shingle_components, size_classes
 from ledgerlight.llm.site_lines import drop_site_lines
 from ledgerlight.llm.toxicity import fit_toxicity, toxicity
 from ledgerlight.llm.vector_search import nearest
@@ -70,6 +70,13 @@ def test_shingle_components(docs):
     assert got == {i: (len(own), least[i]) for i, own in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 95, 100])
+def test_sets_of_similar_size_share_a_class(percent):
+    for size in range(1, 400):
+        for other in range(-(-percent * size // 100), size + 1):
+            assert set(size_classes(size, percent)) & set(size_classes(other, percent))
+
+
 def test_site_lines(spark):
     rows = [("a", f"menu \nown {k}\n") for k in range(30)] + [("b", "menu\nx"), (None, "menu"), ("a", None), ("a", "menu")]
     got = drop_site_lines(spark.createDataFrame(rows, "site string, text string"), "site")

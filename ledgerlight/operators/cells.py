@@ -69,6 +69,25 @@ def compare_tables(left: DataFrame, right: DataFrame, key: str,
             .filter(~F.col(left_name).eqNullSafe(F.col(right_name))))
 
 
+def changed_cells(df: DataFrame, key: str, before: str, left_name: str = "left_value",
+                  right_name: str = "right_value") -> DataFrame:
+    """Cells of ``df`` that differ from what the struct column ``before`` holds as text.
+
+    This is ``compare_tables`` for a table that carries its earlier state in
+    each row, so no join is needed. A column missing from one side reads as NULL.
+    """
+    old = df.schema[before].dataType.names
+    new = [c for c in df.columns if c not in (key, before)]
+    null = F.lit(None).cast("string")
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 (F.col(before)[c] if c in old else null).alias(left_name),
+                 (cell_text(df, c) if c in new else null).alias(right_name))
+        for c in dict.fromkeys(old + new)])
+    return (df.select(key, F.inline(cells))
+            .filter(~F.col(left_name).eqNullSafe(F.col(right_name))))
+
+
 def _one_per_position(grid: DataFrame) -> DataFrame:
     # Rows equal in position are copies, so keeping any one of them is exact.
     return grid.dropDuplicates(["row_no", "col_no"])

@@ -5,8 +5,9 @@ repeated records, without self-joins that grow with the square of a group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.cumulative import cumulative_sum
@@ -45,6 +46,14 @@ def keep_first_of_groups(df: DataFrame, keys: Sequence[str], id_col: str) -> Dat
     return firsts.select("_row.*")
 
 
+def repeated_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` (NULLs equal) another row has too."""
+    groups = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+              .select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]))
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)])
+    return df.join(groups, same, "left_semi")
+
+
 def number_within_groups(df: DataFrame, keys: Sequence[str], id_col: str,
                          out: str = "row_num") -> DataFrame:
     """Number the rows of each group of equal ``keys`` (NULLs equal) 1, 2, ...

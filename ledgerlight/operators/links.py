@@ -14,8 +14,8 @@ phases:
   chain as they would one step at a time.
 
 A chain of L pages takes ``ceil(L / hop) + log2(hop)`` rounds instead of L.
-The hop table is hash-partitioned by url and pinned, so each round shuffles
-only the frontier. Rounds stay in memory (spilling to disk) and are
+The hop table is checkpointed once; each round joins it to the frontier by
+url. Rounds stay in memory (spilling to disk) and are
 checkpointed to the shared folder every few rounds, so a lost executor costs
 at most those rounds.
 """
@@ -39,9 +39,9 @@ def hop_table(steps: DataFrame, hop: int) -> DataFrame:
         longer = F.when((F.size("a.hop") == width) & F.col("b.hop").isNotNull(),
                         F.concat(F.col("a.hop"), F.col("b.hop"))).otherwise(F.col("a.hop"))
         table = (joined.select(F.col("a.url").alias("url"), longer.alias("hop"))
-                 .repartition("url").checkpoint())
+                 .checkpoint())
         width *= 2
-    return table if width > 1 else table.repartition("url").checkpoint()
+    return table if width > 1 else table.checkpoint()
 
 
 def _advance(hops, seen):

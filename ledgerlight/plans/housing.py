@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.text import lower_rtrim, parts_from_right, split_first_comma
-from ledgerlight.operators.cells import compare_tables, table_to_cells
-from ledgerlight.operators.fill import fill_from_peers, keep_first_of_groups, number_within_groups
+from ledgerlight.operators.cells import cell_text, changed_cells, table_to_cells
+from ledgerlight.operators.fill import fill_from_peers, keep_first_of_groups, number_within_groups, repeated_rows
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
@@ -123,9 +123,12 @@ def normalize_vacant_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def housing_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales repeating an earlier sale's parcel, address, price, date and reference."""
+    """Sales repeating an earlier sale's parcel, address, price, date and reference.
+
+    Most sales are unique, so only those of repeated groups are numbered.
+    """
     h = sales(spark, data_dir).select("UniqueID", *SALE_KEYS)
-    numbered = number_within_groups(h, SALE_KEYS, "UniqueID")
+    numbered = number_within_groups(repeated_rows(h, SALE_KEYS), SALE_KEYS, "UniqueID")
     return numbered.filter(F.col("row_num") > 1)
 
 
@@ -155,9 +158,13 @@ def clean_housing_dedup(spark: SparkSession, data_dir: str,
 
 
 def housing_clean_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells that differ between the raw and the cleaned sales tables."""
+    """Cells that differ between the raw and the cleaned sales tables.
+
+    Each sale carries its raw cells through the cleaning and is compared with them.
+    """
     raw = sales(spark, data_dir)
-    diff = compare_tables(raw, cleaned_sales(raw), "UniqueID", "raw_value", "clean_value")
+    before = F.struct(*[cell_text(raw, c).alias(c) for c in raw.columns if c != "UniqueID"])
+    diff = changed_cells(cleaned_sales(raw.withColumn("_raw", before)), "UniqueID", "_raw", "raw_value", "clean_value")
     return diff.select("UniqueID", "column_name", "raw_value", "clean_value")
 
 

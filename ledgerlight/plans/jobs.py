@@ -14,6 +14,8 @@ one materialised table of small text columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,13 +60,17 @@ def crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_pages")
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
+def parsed_pages(pages: DataFrame, page_fields: Sequence[str] = tuple(PAGE_FIELDS),
+                 card_fields: Sequence[str] | None = tuple(CARD_FIELDS)) -> DataFrame:
     """Parse every stored page once; keep the version of each url with the
     latest fetch (then highest page id). Returns page rows (``item = 0``) and
-    card rows (``item >= 1``), checkpointed."""
+    card rows (``item >= 1``), checkpointed. Only the named fields are read;
+    without card fields (None) there are no card rows."""
     ensure_checkpoint_dir(pages.sparkSession)
     rows = extract(pages, "html", ["page_id", "url", "fetched_at", "status"],
-                   PAGE_FIELDS, CARD, CARD_FIELDS)
+                   {name: PAGE_FIELDS[name] for name in page_fields},
+                   None if card_fields is None else CARD,
+                   {name: CARD_FIELDS[name] for name in card_fields or ()})
     current = latest_per_key(pages.select("url", "fetched_at", "page_id"),
                              "url", "fetched_at", "page_id")
     kept = (rows.dropDuplicates(["page_id", "item"])
@@ -98,17 +104,17 @@ def cards(parsed: DataFrame, origin: str = ORIGIN) -> DataFrame:
         .otherwise(F.lit("")).alias("JobUrl"))
 
 
-def cards_with_descriptions(parsed: DataFrame, origin: str = ORIGIN) -> DataFrame:
-    """Cards left-joined to the description of the page their link points to.
+def with_descriptions(found_cards: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Cards with the description of the page their link points to.
 
-    Only pages that have a description take part in the join; every card
-    keeps its row, with ``''`` when nothing matches.
+    Only pages that have a description and cards that have a link take part in
+    the join; every card keeps its row, with ``''`` when nothing matches.
     """
     found = (descriptions(parsed).filter(F.col("Description") != "")
              .withColumnRenamed("url", "JobUrl"))
-    j = cards(parsed, origin).join(found, "JobUrl", "left")
-    return j.withColumn("Description", F.when(F.col("JobUrl") == "", F.lit(""))
-                        .otherwise(F.coalesce("Description", F.lit(""))))
+    linked = found_cards.filter(F.col("JobUrl") != "").join(found, "JobUrl", "left")
+    bare = found_cards.filter(F.col("JobUrl") == "").withColumn("Description", F.lit(""))
+    return linked.withColumn("Description", F.coalesce("Description", F.lit(""))).unionByName(bare)
 
 
 def with_search_urls(s: DataFrame, origin: str = ORIGIN, encode: bool = False) -> DataFrame:
@@ -137,9 +143,12 @@ def chains(s: DataFrame, parsed: DataFrame, origin: str = ORIGIN,
 def listings(s: DataFrame, parsed: DataFrame, origin: str = ORIGIN,
              max_pages: int | None = None) -> DataFrame:
     """One record per (search, page, card) with the nine exported fields."""
-    c = cards_with_descriptions(parsed, origin)
-    j = chains(s, parsed, origin, max_pages).join(c, "url")
-    return j.select("search_id", "page_no", "card_no", "JobTitle", "Company", "Location",
+    c = with_descriptions(cards(parsed, origin), parsed)
+    return _records(chains(s, parsed, origin, max_pages).join(c, "url"))
+
+
+def _records(described: DataFrame) -> DataFrame:
+    return described.select("search_id", "page_no", "card_no", "JobTitle", "Company", "Location",
                     "Salary", "Summary", "Description", "PostDate",
                     F.date_format("fetched_at", "yyyy-MM-dd").alias("ExtractDate"), "JobUrl")
 
@@ -156,30 +165,31 @@ def search_urls(spark: SparkSession, data_dir: str, origin: str = ORIGIN,
 
 def listing_next_links(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
     """For each stored page with a Next link, the absolute URL it leads to."""
-    return next_links(parsed_pages(crawl(spark, data_dir)), origin)
+    return next_links(parsed_pages(crawl(spark, data_dir), ["next_href"], None), origin)
 
 
 def follow_next_links(spark: SparkSession, data_dir: str, origin: str = ORIGIN,
                       max_pages: int | None = None) -> DataFrame:
     """For each search, its chain of stored listing pages."""
-    return chains(searches(spark, data_dir), parsed_pages(crawl(spark, data_dir)), origin,
-                  max_pages)
+    parsed = parsed_pages(crawl(spark, data_dir), ["next_href"], None)
+    return chains(searches(spark, data_dir), parsed, origin, max_pages)
 
 
 def job_cards(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
     """One record per card on each stored page."""
-    return cards(parsed_pages(crawl(spark, data_dir)), origin).drop("fetched_at")
+    return cards(parsed_pages(crawl(spark, data_dir), []), origin).drop("fetched_at")
 
 
 def job_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flattened description text of each stored page ('' without one)."""
-    return descriptions(parsed_pages(crawl(spark, data_dir)))
+    return descriptions(parsed_pages(crawl(spark, data_dir), ["description"], None))
 
 
 def job_cards_with_descriptions(spark: SparkSession, data_dir: str,
                                 origin: str = ORIGIN) -> DataFrame:
     """Each card with the description of the page it links to."""
-    j = cards_with_descriptions(parsed_pages(crawl(spark, data_dir)), origin)
+    parsed = parsed_pages(crawl(spark, data_dir), ["description"])
+    j = with_descriptions(cards(parsed, origin), parsed)
     return j.select("url", "card_no", "JobTitle", "Company", "Location", "Salary", "Summary",
                     "Description", "PostDate", "JobUrl")
 
@@ -226,7 +236,7 @@ def _cards_per_page(s: DataFrame, parsed: DataFrame, origin: str) -> DataFrame:
 def job_record_count(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
     """Number of job records each search yields (0 when its first page is not stored)."""
     s = searches(spark, data_dir)
-    per_page = _cards_per_page(s, parsed_pages(crawl(spark, data_dir)), origin)
+    per_page = _cards_per_page(s, parsed_pages(crawl(spark, data_dir), ["next_href"], []), origin)
     per_search = per_page.groupBy("search_id").agg(F.sum("cards").cast("long").alias("records"))
     return (s.select("search_id").join(per_search, "search_id", "left")
             .select("search_id", F.coalesce("records", F.lit(0).cast("long")).alias("records")))
@@ -236,8 +246,9 @@ def job_record_at(spark: SparkSession, data_dir: str, i: int = 116,
                   origin: str = ORIGIN) -> DataFrame:
     """Each search's record at zero-based position ``i`` (by page, then card).
 
-    The position is located from card counts per page, so no search's
-    records are ever numbered inside one task.
+    The position is located from card counts per page, so no search's records
+    are ever numbered inside one task, and only the cards found there get their
+    descriptions.
     """
     s = searches(spark, data_dir)
     parsed = parsed_pages(crawl(spark, data_dir))
@@ -246,9 +257,10 @@ def job_record_at(spark: SparkSession, data_dir: str, i: int = 116,
               .rowsBetween(Window.unboundedPreceding, -1))
     located = (per_page.withColumn("offset", F.coalesce(F.sum("cards").over(before), F.lit(0)))
                .filter((F.col("offset") <= i) & (F.lit(i) < F.col("offset") + F.col("cards")))
-               .select("search_id", "page_no", (F.lit(i) - F.col("offset") + 1).cast("int")
+               .select("search_id", "page_no", "url", (F.lit(i) - F.col("offset") + 1).cast("int")
                        .alias("card_no")))
-    return listings(s, parsed, origin).join(located, ["search_id", "page_no", "card_no"], "left_semi")
+    found = located.join(cards(parsed, origin), ["url", "card_no"])
+    return _records(with_descriptions(found, parsed))
 
 
 # --- the same results in SQL -----------------------------------------------

@@ -41,15 +41,16 @@ def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", r
 
 
 def drop_site_lines(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = 0.05,
-                    min_pages: int = 5, dropped_col: str = "dropped_lines") -> DataFrame:
+                    min_pages: int = 5, dropped_col: str = "dropped_lines", counted: DataFrame | None = None) -> DataFrame:
     """``pages`` without their sites' boilerplate lines, and how many lines each row lost.
 
     Every row stays, in all its columns; a text of boilerplate alone becomes
     empty and a null text stays null. ``dropped_col`` replaces a column of that name.
+    Lines are counted on the pages of ``counted`` if given, such as ``pages`` without copies.
     """
     spark = pages.sparkSession
     path = fresh_dir(spark, "site-lines")
-    (boilerplate_lines(pages, site_col, text_col, ratio, min_pages)
+    (boilerplate_lines(pages if counted is None else counted, site_col, text_col, ratio, min_pages)
      .groupBy("site").agg(F.collect_list("line").alias("lines")).write.parquet(path))
     # Read back, the lists have a known size: Spark broadcasts them only if they are small.
     taken = set(pages.columns)

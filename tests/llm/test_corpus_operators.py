@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_boilerplate, drop_near_copies
 from ledgerlight.llm.benchmark_leaks import find_leaks
 from ledgerlight.llm.repeated_runs import drop_repeated_runs
 from ledgerlight.llm.secret_scan import scan_secrets
@@ -85,6 +86,19 @@ def test_site_lines(spark):
         key=repr)
 
 
+def test_copies_are_not_boilerplate(spark):
+    rng = random.Random(5)
+    def prose(n):
+        return [" ".join(f"w{rng.randint(0, 9999)}" for _ in range(10)) for _ in range(n)]
+    text = prose(30)
+    # Of 70 pages with one menu, 20 hold the same text and 10 more hold it with one line changed.
+    pages = [prose(3) for _ in range(40)] + [text] * 20 + [text[:k] + prose(1) + text[k + 1:] for k in range(10)]
+    rows = [(k, "\n".join(["menu", *page]), "site", 0) for k, page in enumerate(pages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    kept = drop_near_copies(spark, drop_boilerplate(spark, docs, ""), "").collect()
+    assert {r.doc_id: r.text for r in kept} == {k: "\n".join(page) for k, page in enumerate(pages[:41])}
+
+
 def test_secrets(spark):
     # Made-up credentials: a copied example, one that a single owner has, and a random-looking string.
     random_looking = "aB3" * 9

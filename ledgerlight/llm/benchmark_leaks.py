@@ -26,10 +26,13 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
+def _shingle_count(size: Column) -> Column:
+    return F.greatest(size - (SHINGLE - 1), F.lit(1))
+
+
 def _shingles(words: Column) -> Column:
     """A hash for each run of five words; shorter texts have one for all of them."""
-    last = F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1))
-    return F.transform(F.sequence(F.lit(1), last), lambda at: F.xxhash64(F.slice(words, at, SHINGLE)))
+    return F.transform(F.sequence(F.lit(1), _shingle_count(F.size(words))), lambda at: F.xxhash64(F.slice(words, at, SHINGLE)))
 
 
 def _weighted(shingles: Column) -> Column:
@@ -79,13 +82,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                .join(places, "shingle").withColumn("start", start)
                .select("id", "start", "n", F.slice("doc_words", F.col("start") + 1, F.col("n")).alias("words"))
                .dropDuplicates(["id", "start", "n"])
+               # A shorter document is a window as a whole, if it has enough shingles for the similarity.
+               .where(_shingle_count(F.size("words")) / _shingle_count(F.col("n")) >= similarity)
                .select("id", "start", "n", "words", F.xxhash64("words").alias("key")).checkpoint())
 
     blocks = radius + 1
-    left = _fingerprints(windows).select("key", "words", "print", F.size("words").alias("n"))
+    left = _fingerprints(windows).select("key", "words", "print")
+    # The length of the item that a window was made for, which a shorter document does not have.
+    sizes = windows.select("key", "n").distinct()
     right = _fingerprints(items).select(F.col("key").alias("item_key"), F.col("words").alias("item_words"),
                                         "print", F.size("words").alias("n"))
-    near = (left.select("key", "n", "print", _block(blocks)).alias("a")
+    near = (left.join(sizes, "key").select("key", "n", "print", _block(blocks)).alias("a")
             .join(right.select("item_key", "n", "print", _block(blocks)).alias("b"), ["n", "block"])
             .where(F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= radius)
             .select("key", "item_key").distinct())
@@ -95,7 +102,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
              .where(F.col("similarity") >= similarity))
     named = items.select("item_id", F.xxhash64("words").alias("item_key"))
     best = F.max_by(F.struct("start", "n"), F.struct("similarity", -F.col("start")))
-    return (windows.select("id", "start", "n", "key").join(alike, "key").join(named, "item_key")
+    return (windows.select("id", "start", F.size("words").alias("n"), "key").join(alike, "key").join(named, "item_key")
             .groupBy("id", "item_id").agg(best.alias("at"), F.max("similarity").alias("similarity"))
             .select("id", "item_id", F.col("at.start").alias("start"), F.col("at.n").alias("n_words"), "similarity"))
 

@@ -123,6 +123,16 @@ def test_leaks(spark):
     assert {(r.id, r.item_id, r.start) for r in found} == {(1, 7, 50), (2, 7, 50), (6, 7, 0)}
 
 
+def test_leaks_in_documents_shorter_than_the_item(spark):
+    item = [f"w{k}" for k in range(38)]
+    rows = [(1, " ".join(item[:-1])), (2, " ".join(item[1:])), (3, " ".join(item[:20])), (4, " ".join(item))]
+    items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(item[:-1] + ["x", "y"]))], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.id, r.item_id, r.start, r.n_words, round(r.similarity, 3)) for r in found} == {
+        (1, 7, 0, 37, 0.971), (2, 7, 0, 37, 0.971), (4, 7, 0, 38, 1.0),
+        (1, 8, 0, 37, 0.943), (2, 8, 0, 37, 0.889), (4, 8, 0, 38, 0.917)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("abcdefghiklmnop", k=rng.randint(3, 9))) for _ in range(300)]

@@ -84,14 +84,14 @@ def visited_cells(one: np.ndarray, two: np.ndarray, held: np.ndarray, wanted: fl
     return seen
 
 
-def _visits(batches, books, held: np.ndarray, share: float, blocks: np.ndarray):
+def _visits(batches, books, held: np.ndarray, wanted: float, blocks: np.ndarray):
     """A query's row for each block of entries it visits, with the second centroids wanted there."""
     half = books[0].shape[1]
     for batch in batches:
         for key, vector in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
             unit = _unit(np.frombuffer(vector)[None])
             seen = visited_cells(_distances(unit[:, :half], books[0])[0], _distances(unit[:, half:], books[1])[0],
-                                 held, share * held.sum())
+                                 held, wanted)
             rows = [(int(a), block, key, vector, np.packbits(seen[a]).tobytes())
                     for a in np.flatnonzero((seen & (held > 0)).any(axis=1)) for block in range(blocks[a])]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
@@ -125,8 +125,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` entries found nearest to each query.
 
     All rows are entries; those that meet ``is_query`` are queries too, and
-    never find themselves. ``share`` of all vectors are ranked for a query: 1
-    gives exact results, and the less the vectors cluster, the more it takes.
+    never find themselves. ``share`` of all vectors, and at least ``k`` others, are
+    ranked for a query: 1 gives exact results, and the less the vectors cluster,
+    the more it takes.
     Codebooks of ``centroids`` for each half are fitted on at most
     ``sample_rows`` vectors, picked by a hash of their ids. Rows without an id,
     and vectors that are null, zero, of another length than most, or hold null
@@ -159,8 +160,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     entries = (coded.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(of, F.col("first"))).cast("int"))
                .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
                .select("first", "block", "turn", "vec_id", "second", "vector"))
+    # Small tables need more than the share: k others and the query itself.
+    wanted = max(share * held.sum(), k + 1)
     queries = (coded.where("is_query").select("vec_id", "vector").repartition("vec_id")
-               .mapInArrow(partial(_visits, books=books, held=held, share=share, blocks=blocks),
+               .mapInArrow(partial(_visits, books=books, held=held, wanted=wanted, blocks=blocks),
                            "first int, block int, query_id long, vector binary, wanted binary")
                .withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)).cast("int")))
     keys = ["first", "block", "turn"]

@@ -159,6 +159,14 @@ def test_nearest_is_exact_when_all_cells_are_visited(spark):
     assert {(r.query_id, r["rank"], r.vec_id) for r in got} == want
 
 
+@pytest.mark.parametrize("size", range(3, 9))
+def test_nearest_finds_enough_in_small_tables(spark, size):
+    rows = [(k, np.random.default_rng(k).normal(size=6).tolist()) for k in range(size)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest(table, F.lit(True), k=5).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {k: min(5, size - 1) for k in range(size)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, embedding array<double>")
     items = spark.createDataFrame([], "item_id long, text string")

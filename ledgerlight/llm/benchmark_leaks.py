@@ -1,8 +1,8 @@
 """Benchmark passages inside documents.
 
 A window as long as a benchmark item slides to every place where a document
-shares a five-word sequence with an item; no other place can reach the
-similarity asked for. Windows and items get 64-bit SimHash fingerprints of
+shares a five-word sequence with an item, or all words of a shorter item; no
+other place can reach the similarity asked for. Windows and items get 64-bit SimHash fingerprints of
 their words. Fingerprints are cut into one block more than the largest distance
 allowed, so close ones agree in a block and an equality join finds them all.
 Weighted shingle similarity then decides.
@@ -35,6 +35,13 @@ def _shingles(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), _shingle_count(F.size(words))), lambda at: F.xxhash64(F.slice(words, at, SHINGLE)))
 
 
+def _runs(words: Column, length: int) -> Column:
+    """Place (from 0) and hash of each run of ``length`` words; shorter texts have none."""
+    starts = F.when(F.size(words) >= length, F.sequence(F.lit(0), F.size(words) - length))
+    return F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.struct(
+        at.alias("pos"), F.xxhash64(F.slice(words, at + 1, length)).alias("shingle")))
+
+
 def _weighted(shingles: Column) -> Column:
     """Shingles numbered by occurrence: set operations on these respect how often each occurs."""
     return F.transform(shingles, lambda s, at: F.struct(
@@ -73,12 +80,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
              .where("item_id IS NOT NULL AND size(words) > 0"))
     places = (items.select(F.size("words").alias("n"), F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
               .distinct())
+    # An item of fewer words than a shingle has one hash of them all, so documents need runs of its length too.
+    lengths = [row["n"] for row in places.where(F.col("n") < SHINGLE).select("n").distinct().collect()] + [SHINGLE]
     if places.limit(broadcast_rows + 1).count() <= broadcast_rows:
         places = F.broadcast(places)
     docs = (docs.select(F.col(id_col).alias("id"), _words(F.col(text_col)).alias("doc_words"))
             .where("id IS NOT NULL AND size(doc_words) > 0"))
     start = F.greatest(F.lit(0), F.least(F.col("pos") - F.col("at"), F.size("doc_words") - F.col("n")))
-    windows = (docs.select("id", "doc_words", F.posexplode(_shingles(F.col("doc_words"))).alias("pos", "shingle"))
+    windows = (docs.select("id", "doc_words", F.inline(F.concat(*[_runs(F.col("doc_words"), n) for n in lengths])))
                .join(places, "shingle").withColumn("start", start)
                .select("id", "start", "n", F.slice("doc_words", F.col("start") + 1, F.col("n")).alias("words"))
                .dropDuplicates(["id", "start", "n"])

@@ -133,6 +133,14 @@ def test_leaks_in_documents_shorter_than_the_item(spark):
         (1, 8, 0, 37, 0.943), (2, 8, 0, 37, 0.889), (4, 8, 0, 38, 0.917)}
 
 
+def test_leaks_of_short_items(spark):
+    rows = [(1, "a b c d e f g h c d"), (2, "C, d"), (3, "d c b a x y"), (4, "z")]
+    items = spark.createDataFrame([(5, "c d"), (6, "e f g h"), (7, "z"), (8, "a b c d e")], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.id, r.item_id, r.start, r.n_words, r.similarity) for r in found} == {
+        (1, 5, 2, 2, 1.0), (1, 6, 4, 4, 1.0), (1, 8, 0, 5, 1.0), (2, 5, 0, 2, 1.0), (4, 7, 0, 1, 1.0)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("abcdefghiklmnop", k=rng.randint(3, 9))) for _ in range(300)]

@@ -7,12 +7,15 @@ they travel to the pages as one short list per site.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
+#: Share of a small site's text in lines of all its pages from which the pages are copies of each other.
+COPIED = 0.9
+
 
 def _key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -27,17 +30,27 @@ def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", r
     """``site`` and ``line`` (a hash) of lines on more than ``ratio`` of the site's pages.
 
     A line has to be on ``min_pages`` pages at least, since on a site of a few
-    pages every line has a high share. It counts once for each row that holds
-    it, without white space around it. Blank lines, null texts and rows without
-    a site give no lines; a null text still counts as one of its site's pages.
+    pages every line has a high share. On a site of fewer pages, the lines that
+    all of at least two pages have count instead, unless they make up ``COPIED``
+    of its text: its pages are then copies, not pages with a common menu. A line
+    counts once for each row that holds it, without white space around it. Blank
+    lines, null texts and rows without a site give no lines; a null text still
+    counts as one of its site's pages.
     """
     pages = pages.select(F.col(f"`{site_col}`").cast("string").alias("site"), F.col(f"`{text_col}`").alias("text"))
     pages = pages.where("site IS NOT NULL")
     lines = F.filter(_lines("text"), lambda line: F.trim(line) != "")
-    on = (pages.select("site", F.explode(F.array_distinct(F.transform(lines, _key))).alias("line"))
-          .groupBy("site", "line").count().where(F.col("count") >= min_pages))
-    total = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    return on.join(total, "site").where(F.col("count") > ratio * F.col("pages")).select("site", "line")
+    sized = F.transform(lines, lambda line: F.struct(_key(line).alias("line"), F.length(F.trim(line)).alias("chars")))
+    on = (pages.select("site", F.inline(F.array_distinct(sized)))
+          .groupBy("site", "line").agg(F.count("*").alias("count"), F.max("chars").alias("chars"))
+          .where(F.col("count") >= min(2, min_pages)))
+    length = F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(F.trim(line)))
+    total = pages.groupBy("site").agg(F.count("*").alias("pages"), F.sum(length).alias("text_chars"))
+    often = (F.col("count") >= min_pages) & (F.col("count") > ratio * F.col("pages"))
+    everywhere = F.col("pages").between(2, min_pages - 1) & (F.col("count") == F.col("pages"))
+    shared = F.sum(F.col("chars") * F.col("pages")).over(Window.partitionBy("site"))
+    return (on.join(total, "site").where(often | everywhere).withColumn("shared", shared)
+            .where((F.col("pages") >= min_pages) | (F.col("shared") < COPIED * F.col("text_chars"))).select("site", "line"))
 
 
 def drop_site_lines(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = 0.05,

@@ -86,6 +86,17 @@ def test_site_lines(spark):
         key=repr)
 
 
+def test_lines_of_small_sites(spark):
+    article = "\n".join(f"line {k} of an article" for k in range(20))
+    rows = [("two", "menu\nown 1"), ("two", "menu\nown 2"), ("same", "menu\nx"), ("same", "menu\nx"),
+            ("edited", article + "\nMonday"), ("edited", article + "\nFriday"),
+            ("four", "menu\na\nb"), ("four", "menu\na\nc"), ("four", "menu\na\nd"), ("four", "menu\ne"), ("one", "menu")]
+    got = drop_site_lines(spark.createDataFrame(rows, "site string, text string"), "site").select("site", "text").collect()
+    assert sorted(map(tuple, got)) == sorted(
+        [("two", "own 1"), ("two", "own 2"), ("four", "a\nb"), ("four", "a\nc"), ("four", "a\nd"), ("four", "e")]
+        + [row for row in rows if row[0] in ("same", "edited", "one")])
+
+
 def test_copies_are_not_boilerplate(spark):
     rng = random.Random(5)
     def prose(n):

@@ -22,6 +22,8 @@ from ledgerlight.sources.tables import read_table
 
 #: Lengths of prefixes that are tried before the whole run, and slots for counting each.
 PREFIXES, SLOTS = (1, 3), 1 << 16
+#: Suffixes that a group has on average at most; a task holds one group at a time.
+GROUP_SUFFIXES = 2_000_000
 _SUFFIXES = "grp int, done boolean, base long, ids binary, counts binary, codes binary"
 
 
@@ -153,13 +155,13 @@ def drop_repeated_runs(docs: DataFrame, length: int = 13, id_col: str = "doc_id"
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     docs = docs.where("id IS NOT NULL")
-    groups = group_count(docs.sparkSession)
     counts = summed_table(docs, partial(_counts, length=length), len(PREFIXES) * SLOTS)
+    groups = max(group_count(docs.sparkSession), -(-int(counts.sum()) // len(PREFIXES) // GROUP_SUFFIXES))
     # A prefix that starts more suffixes than this is too short to be a group's key.
     most = counts.sum() / len(PREFIXES) / groups / 8
     split = [part > most for part in np.split(counts, len(PREFIXES))]
     repeats = (docs.mapInArrow(partial(_suffixes, length=length, groups=groups, split=split), _SUFFIXES)
-               .groupBy("grp").applyInArrow(lambda group: _repeats(group, groups),
+               .repartition(groups, "grp").groupBy("grp").applyInArrow(lambda group: _repeats(group, groups),
                                             "grp int, ids binary, counts binary, codes binary")
                .groupBy("grp").applyInArrow(_gathered, "id long, codes binary"))
     return docs.join(repeats, "id", "left").select("id", "text", "codes").mapInArrow(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_boilerplate, drop_near_copies
+from ledgerlight.llm import repeated_runs
 from ledgerlight.llm.benchmark_leaks import find_leaks
 from ledgerlight.llm.repeated_runs import drop_repeated_runs
 from ledgerlight.llm.secret_scan import scan_secrets
@@ -56,6 +57,16 @@ def test_repeated_runs(docs):
     assert {r.id: (r.n_words, r.n_removed, r.kept) for r in drop_repeated_runs(docs).collect()} == want
 
 
+def test_groups_of_suffixes_grow_in_number_not_in_size(docs, monkeypatch):
+    want = sorted(map(tuple, drop_repeated_runs(docs).collect()))
+    monkeypatch.setattr(repeated_runs, "GROUP_SUFFIXES", 1000)
+    result = drop_repeated_runs(docs)
+    suffixes = sum(max(0, len(words(text)) - 12) for _, text, *_ in corpus())
+    plan = result._jdf.queryExecution().analyzed().toString()
+    assert int(re.search(r"RepartitionByExpression \[grp#\d+\], (\d+)", plan)[1]) == -(-suffixes // 1000)
+    assert sorted(map(tuple, result.collect())) == want
+
+
 def test_shingle_components(docs):
     sets = {}
     for i, text, *_ in corpus():

@@ -7,7 +7,6 @@ from itertools import product
 import numpy as np
 import pytest
 
-from ledgerlight.llm import vector_codes as codes
 from ledgerlight.llm.hash_ring import document_shards, ring_moves, ring_owners, shard_rows
 from ledgerlight.llm.vector_codes import embedding_codes, hilbert_keys, nearest_entries, short_list
 
@@ -95,8 +94,7 @@ def plain_codes(rows, entries=256, rounds=4):
 
 
 @pytest.mark.parametrize("scale", [1.0, 30_000.0])
-def test_codes(spark, tmp_path, monkeypatch, scale):
-    monkeypatch.setattr(codes, "BLOCK", 16)
+def test_codes(spark, tmp_path, scale):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(8, 12))
     rows = [(k * 3, (scale * (centres[k % 8] + rng.normal(size=12) * .05)).tolist()) for k in range(300)]

@@ -7,7 +7,8 @@ Two shapes are supported:
   shuffle carries rows, not one record per cell;
 * stored cell grids (one row per (row_no, col_no), as a worksheet is saved):
   ``align_cells`` pairs two grids by position and ``diff_cells`` keeps the
-  positions that differ in text, strike flag or emptiness.
+  positions that differ in text, strike flag or emptiness; ``keyed_rows`` and
+  ``align_by_key`` pair rows by the text of a key cell instead.
 """
 
 from __future__ import annotations
@@ -140,3 +141,40 @@ def grid_extent(grid: DataFrame, prefix: str) -> DataFrame:
     return filled.agg(
         F.coalesce(F.max("row_no"), F.lit(0).cast("long")).alias(f"{prefix}_rows"),
         F.coalesce(F.max("col_no"), F.lit(0)).alias(f"{prefix}_cols"))
+
+
+def keyed_rows(a: DataFrame, b: DataFrame, key_col_no: int = 1) -> DataFrame:
+    """Every row of both grids with the text of its key cell, and whether that names the row.
+
+    Returns ``sheet`` (``a`` or ``b``), ``row_no``, ``account`` and ``kind``:
+    ``added`` if only ``b`` has the key, ``removed`` if only ``a`` has it, else
+    ``changed``. The kind is NULL if the key is missing, empty or on several rows
+    of a grid.
+    """
+    key = F.max(F.when(F.col("col_no") == key_col_no, F.col("value")))
+    rows = (a.withColumn("sheet", F.lit("a")).unionByName(b.withColumn("sheet", F.lit("b")))
+            .groupBy("sheet", "row_no").agg(key.alias("account")))
+    in_a, in_b = (F.count_if(F.col("sheet") == side) for side in ("a", "b"))
+    kind = (F.when((in_a > 1) | (in_b > 1), None).when(in_a == 0, "added").when(in_b == 0, "removed")
+            .otherwise("changed"))
+    kinds = rows.where("account <> ''").groupBy("account").agg(kind.alias("kind"))
+    named = rows.where("account <> ''").join(kinds, "account")
+    return named.unionByName(rows.where("coalesce(account, '') = ''"), allowMissingColumns=True).select(
+        "sheet", "row_no", "account", "kind")
+
+
+def align_by_key(a: DataFrame, b: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pair the cells of two grids by (account, col_no), wherever their rows stand.
+
+    ``rows`` comes from ``keyed_rows``; rows without a kind are left out. A key
+    names one row of each grid, so each group holds two cells at most.
+    """
+    cells = (_one_per_position(a).withColumn("sheet", F.lit("a"))
+             .unionByName(_one_per_position(b).withColumn("sheet", F.lit("b"))))
+    paired = cells.join(rows.where("kind IS NOT NULL"), ["sheet", "row_no"]).groupBy("account", "col_no", "kind")
+
+    def side(sheet: str, name: str) -> Column:
+        return F.max(F.when(F.col("sheet") == sheet, F.col(name)))
+    return paired.agg(side("a", "value").alias("a_value"), side("b", "value").alias("b_value"),
+                      F.coalesce(side("a", "struck"), F.lit(False)).alias("a_struck"),
+                      F.coalesce(side("b", "struck"), F.lit(False)).alias("b_struck"))

@@ -26,11 +26,14 @@ def movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare(df: DataFrame) -> DataFrame:
-    """Complete rows, budget and gross truncated to bigint, ``yearcorrect`` added."""
+    """Complete rows, budget and gross truncated to bigint, ``yearcorrect`` added.
+
+    An amount that 64 bits can't hold, an infinite one included, becomes NULL.
+    """
     complete = stats.drop_incomplete(df)
     return complete.withColumns({
-        "budget": F.col("budget").cast("long"),
-        "gross": F.col("gross").cast("long"),
+        "budget": F.col("budget").try_cast("long"),
+        "gross": F.col("gross").try_cast("long"),
         "yearcorrect": first_year("released"),
     })
 

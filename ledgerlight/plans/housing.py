@@ -56,6 +56,11 @@ def recode_vacant(df: DataFrame) -> DataFrame:
                          F.when(key == "y", "Yes").when(key == "n", "No").otherwise(flag))
 
 
+def distinct_sales(df: DataFrame) -> DataFrame:
+    """Each sale once, at its lowest id, with the address filled."""
+    return keep_first_of_groups(fill_address(df), SALE_KEYS, "UniqueID")
+
+
 def cleaned_sales(df: DataFrame) -> DataFrame:
     """All cleaning steps in order, then the three source columns dropped."""
     out = add_sale_date(df)
@@ -150,8 +155,7 @@ def clean_housing_dedup(spark: SparkSession, data_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """The cleaned table without repeated sales, keeping the lowest id of each."""
     raw = sales(spark, data_dir)
-    filled = fill_address(add_sale_date(raw))
-    kept = keep_first_of_groups(filled, SALE_KEYS, "UniqueID")
+    kept = distinct_sales(add_sale_date(raw))
     out = recode_vacant(add_owner_split(add_property_split(kept)))
     out = out.drop("SaleDate", "OwnerAddress", "PropertyAddress")
     return _write_and_read(spark, out, "clean-housing-dedup", out_dir).select(*CLEAN_COLUMNS)

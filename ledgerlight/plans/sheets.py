@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.cells import (align_cells, classify_diff, diff_cells, grid_extent,
-                                         report_text)
+from ledgerlight.operators.cells import (align_by_key, align_cells, classify_diff, diff_cells, grid_extent,
+                                         keyed_rows, report_text)
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
@@ -94,6 +94,21 @@ def gap_message(report: DataFrame) -> str:
     return f"{report.count()} cells contain different data."
 
 
+def sheet_account_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cells that differ between rows with the same account (column 1), wherever the rows stand.
+
+    Rows without an account, and accounts on several rows of a sheet, can't be
+    matched. They are written to ``out_dir`` (a fresh folder by default), and the
+    view ``sheet_rows_set_aside`` shows the latest such table.
+    """
+    a, b = _sheets(spark, data_dir)
+    rows, path = keyed_rows(a, b), out_dir or fresh_dir(spark, "sheet-rows-set-aside")
+    rows.where("kind IS NULL").select("sheet", "row_no", "account").write.parquet(path)
+    spark.read.schema("sheet string, row_no long, account string").parquet(path).createOrReplaceTempView("sheet_rows_set_aside")
+    return diff_cells(align_by_key(a, b, rows)).select(
+        "account", "col_no", "kind", "a_value", "b_value", "a_struck", "b_struck")
+
+
 def sheet_diff_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences inside the extent the original comparison visits: up to the
     last filled row of column 2 and the widest filled column of either sheet."""
@@ -149,3 +164,14 @@ SHEET_DIFF_CLIPPED_SQL = (
     "THEN row_no END), 0) AS last_row, coalesce(max(col_no), 0) AS last_col FROM "
     "(SELECT * FROM sheet_a UNION ALL SELECT * FROM sheet_b) WHERE value IS NOT NULL) e "
     "WHERE d.row_no <= e.last_row AND d.col_no <= e.last_col")
+_CELLS = "SELECT DISTINCT 'a' AS sheet, * FROM sheet_a UNION ALL SELECT DISTINCT 'b' AS sheet, * FROM sheet_b"
+SHEET_ACCOUNT_CHANGES_SQL = (
+    "WITH c AS (" + _CELLS + "), k AS (SELECT sheet, row_no, max(value) FILTER (col_no = 1) AS account FROM c GROUP BY ALL), "
+    "n AS (SELECT account, count(*) FILTER (sheet = 'a') AS na, count(*) FILTER (sheet = 'b') AS nb FROM k "
+    "WHERE account <> '' GROUP BY account HAVING na <= 1 AND nb <= 1) SELECT * FROM (SELECT account, col_no, "
+    "CASE WHEN na = 0 THEN 'added' WHEN nb = 0 THEN 'removed' ELSE 'changed' END AS kind, "
+    "max(value) FILTER (sheet = 'a') AS a_value, max(value) FILTER (sheet = 'b') AS b_value, "
+    "coalesce(bool_or(struck) FILTER (sheet = 'a'), false) AS a_struck, "
+    "coalesce(bool_or(struck) FILTER (sheet = 'b'), false) AS b_struck "
+    "FROM c JOIN k USING (sheet, row_no) JOIN n USING (account) GROUP BY account, col_no, na, nb) "
+    "WHERE a_value IS DISTINCT FROM b_value OR a_struck <> b_struck")

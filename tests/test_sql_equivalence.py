@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlight.plans import films, housing, jobs, panel, sheets
+from ledgerlight.plans import films, housing, housing_prices, jobs, panel, panel_quality, panel_trends, sheets
 
 from conftest import assert_same_rows, data_dir, duck_rows
 
-MODULES = (panel, housing, sheets, films, jobs)
+MODULES = (panel, panel_quality, panel_trends, housing, housing_prices, sheets, films, jobs)
 
 
 def _pairs():
@@ -22,7 +22,7 @@ def _pairs():
         for name in sorted(vars(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = getattr(module, name[:-len("_SQL")].lower(), None)
-                if callable(job):
+                if callable(job) and job.__module__ == module.__name__:
                     out.append(pytest.param(job, getattr(module, name),
                                             id=f"{module.__name__.rsplit('.', 1)[-1]}.{job.__name__}"))
     return out

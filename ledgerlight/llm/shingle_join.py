@@ -5,6 +5,11 @@ times its transpose. Size bounds say which part of it is worth computing. Two
 similar sets share one of their rarest shingles, so only documents that do,
 directly or through others, are multiplied with each other, in tiles of bounded
 size. Equal sets are multiplied once.
+
+How rare a shingle is comes from counting all of them once. Most documents have
+more shingles of their own than a linked one may have, and go no further; and
+the rarest shared ones of the others are those of their near copies, not those of
+a passage that unlike documents have in common.
 """
 
 from __future__ import annotations
@@ -15,22 +20,27 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.graphs import connected_components
-from ledgerlight.llm.packing import blocks, deal, group_count, pack, summed_table, unpack
+from ledgerlight.llm.packing import blocks, deal, group_count, pack, unpack
 from ledgerlight.llm.word_runs import LOWER, run_hashes, word_hashes
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
-#: Slots of the frequency table that orders shingles; its size is the same for any corpus.
-SLOTS = 1 << 19
+#: Documents of a block from which on a shingle is sent once with their number, not once for each.
+COMMON = 8
 #: Documents on one side of a tile, and rows and shingles multiplied at a time.
 TILE, ROWS, COLUMNS = 3000, 512, 2048
 #: Size steps in a class; a step is the largest ratio between the sizes of linked sets.
 STEPS = 2
 
+_INCIDENCE = ("grp int, block long, held binary, hashes binary, common binary, times binary, "
+              "ids binary, sizes binary, sets binary")
+_REPEATED = ("block long, held binary, hashes binary, common binary, levels binary, ids binary, sizes binary, "
+             "sets binary, own_held binary, own_hashes binary")
 _PREFIXES = "grp int, ids binary, sizes binary, sets binary, hashes binary, doc binary, a binary, b binary"
 
 
@@ -50,13 +60,6 @@ def size_classes(size: int, percent: int) -> list[int]:
     return [own, own - 1] if step - own * STEPS < 1 + 1e-6 else [own]
 
 
-def _slots(batches, length: int) -> np.ndarray:
-    table = np.zeros(SLOTS, np.int64)
-    for _, texts in blocks(batches, 4 << 20):
-        table += np.bincount(np.concatenate([shingle_set(t, length) for t in texts]) % np.uint64(SLOTS), minlength=SLOTS)
-    return table
-
-
 def _stars(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of a document and the smallest one that shares a hash with it; where each hash first is."""
     order = np.lexsort((doc, hashes))
@@ -67,37 +70,110 @@ def _stars(hashes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return pairs[0], pairs[1], order[first]
 
 
-def _prefixes(batches, length: int, percent: int, groups: int, common):
-    """For each block: its documents, links inside it, and the rarest shingles by group."""
-    common = common.value
-    for ids, texts in blocks(batches):
+def _table(schema: str, rows: list[tuple]) -> pa.Table:
+    names = [field.split() for field in schema.split(", ")]
+    columns = list(zip(*rows)) or [()] * len(names)
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.table({name: pa.array(column, kinds[kind]) for (name, kind), column in zip(names, columns)})
+
+
+def _incidence(batches, length: int, groups: int):
+    """For each block and group, its documents' shingles; one more row has the documents and the common shingles."""
+    for number, (ids, texts) in enumerate(blocks(batches)):
+        block = TaskContext.get().partitionId() << 32 | number
         order = np.argsort(ids, kind="stable")
         ids, sets = ids[order], [shingle_set(texts[k], length) for k in order]
         digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-        seen, hashes, doc = set(), [], []
-        for k, (found, digest) in enumerate(zip(sets, digests)):
-            if len(found) and digest not in seen:
-                seen.add(digest)
-                # A set that is similar enough shares all but so many of its shingles.
-                keep = len(found) - -(-percent * len(found) // 100) + 1
-                rank = (common[found % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(56)) | (found >> np.uint64(8))
-                # Under size classes, so that only sets of similar size meet.
-                scales = size_classes(len(found), percent)
-                rarest = found[np.argsort(rank)[:keep]]
-                hashes += [rarest ^ np.uint64(scale * 0x9E3779B97F4A7C15 % 2**64) for scale in scales]
-                doc.append(np.full(len(scales) * keep, k))
-        hashes, doc = np.concatenate([np.zeros(0, np.uint64), *hashes]), np.concatenate([np.zeros(0, int), *doc])
-        a, b, own = _stars(hashes, doc)
-        hashes, doc = hashes[own], doc[own]
-        rows = [(-1, ids.tobytes(), pack([len(s) for s in sets]), b"".join(digests), b"", b"",
-                 ids[a].tobytes(), ids[b].tobytes())]
-        group = (hashes >> np.uint64(20)) % np.uint64(groups)
-        for g in np.unique(group):
-            at = group == g
-            here, local = np.unique(doc[at], return_inverse=True)
-            rows.append((int(g), ids[here].tobytes(), b"", b"", hashes[at].tobytes(), pack(local), b"", b""))
-        names = [field.split()[0] for field in _PREFIXES.split(", ")]
-        yield pa.record_batch([pa.array(c, pa.binary() if k else pa.int32()) for k, c in enumerate(zip(*rows))], names=names)
+        first = {digest: k for k, digest in reversed(list(enumerate(digests)))}
+        sent = [found if first[digest] == k else found[:0] for k, (found, digest) in enumerate(zip(sets, digests))]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *sent])
+        doc = np.repeat(np.arange(len(ids)), list(map(len, sent)))
+        distinct, own, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        often = times > COMMON
+        some, common, times = often[own], distinct[often], times[often]
+
+        def held(at: np.ndarray) -> bytes:
+            return pack(np.bincount(doc[at], minlength=len(ids)))
+        rows = [(block % groups, block, held(some), _narrow(hashes[some]), None, None,
+                 ids.tobytes(), pack(list(map(len, sets))), b"".join(digests))]
+        rare = np.flatnonzero(~some)
+        group, common_group = ((values >> np.uint64(20)) % np.uint64(groups) for values in (hashes[rare], common))
+        order = np.argsort(group, kind="stable")
+        ends = np.searchsorted(group[order], np.arange(groups + 1))
+        for g in range(groups):
+            at, shared = rare[order[ends[g]:ends[g + 1]]], common_group == g
+            rows.append((g, block, held(at), _narrow(hashes[at]), _narrow(common[shared]), pack(times[shared]), None, None, None))
+        yield from _table(_INCIDENCE, rows).to_batches()
+
+
+def _frequencies(group: pa.Table) -> pa.Table:
+    """The shingles that several documents have, by block and document, with a byte that grows with their number."""
+    rows = [row for row in group.to_pylist() if row["ids"] is None]
+    hashes = [_wide(row[name]) for row in rows for name in ("hashes", "common")]
+    weights = [w for row, own in zip(rows, hashes[::2]) for w in (np.ones(len(own), np.int64), unpack(row["times"]))]
+    _, code = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
+    count = np.zeros(code.max(initial=-1) + 1, np.int64)
+    np.add.at(count, code, np.concatenate([np.zeros(0, np.int64), *weights]))
+    level = np.where(count < 128, count, 128 + np.log2(np.maximum(count, 1))).astype(np.uint8)[code]
+    levels = np.split(level, np.cumsum(list(map(len, hashes)))[:-1]) if rows else []
+    found = [(row["block"], None, None, None, None, row["ids"], row["sizes"], row["sets"], row["held"], row["hashes"])
+             for row in group.to_pylist() if row["ids"] is not None]
+    for k, row in enumerate(rows):
+        own, held = levels[2 * k] > 1, unpack(row["held"])
+        doc = np.repeat(np.arange(len(held)), held)[own]
+        found.append((row["block"], pack(np.bincount(doc, minlength=len(held))),
+                      _narrow(hashes[2 * k][own]) + levels[2 * k][own].tobytes(), row["common"], levels[2 * k + 1].tobytes(), None, None, None, None, None))
+    return _table(_REPEATED, found)
+
+
+def _prefixes(group: pa.Table, percent: int, groups: int) -> pa.Table:
+    """For each block: its documents, links inside it, and the rarest shared shingles by group.
+
+    Only documents that share enough of their shingles with others have any.
+    """
+    rows = group.to_pylist()
+    whole = next(row for row in rows if row["ids"] is not None)
+    ids, sizes = np.frombuffer(whole["ids"], np.int64), unpack(whole["sizes"]).astype(np.int64)
+    replies = [row for row in rows if row["ids"] is None]
+    hashes, levels, doc = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint8)], [np.zeros(0, np.int64)]
+    for row in replies:
+        held = unpack(row["held"])
+        size = int(held.sum(dtype=np.int64))
+        hashes.append(_wide(row["hashes"][:6 * size]))
+        levels.append(np.frombuffer(row["hashes"], np.uint8, size, 6 * size))
+        doc.append(np.repeat(np.arange(len(held)), held))
+    common = np.concatenate([np.zeros(0, np.uint64), *(_wide(row["common"]) for row in replies)])
+    common_levels = np.frombuffer(b"".join(row["levels"] for row in replies), np.uint8)
+    order, own, held = np.argsort(common), _wide(whole["own_hashes"]), unpack(whole["own_held"])
+    hashes.append(own)
+    levels.append(common_levels[order][np.searchsorted(common[order], own)])
+    doc.append(np.repeat(np.arange(len(held)), held))
+    hashes, levels, doc = map(np.concatenate, (hashes, levels, doc))
+
+    # A set that is similar enough shares all but so many of its shingles, and one of its rarest so many and one.
+    shared = np.bincount(doc, minlength=len(ids))
+    wanted = sizes + percent * sizes // -100 + 1 - (sizes - shared)
+    order = np.lexsort((levels.astype(np.uint64) << np.uint64(56) | hashes >> np.uint64(8), doc))
+    hashes, doc = hashes[order], doc[order]
+    kept = np.arange(len(doc)) - (np.cumsum(shared) - shared)[doc] < wanted[doc]
+    hashes, doc = hashes[kept], doc[kept]
+    # Under size classes, so that only sets of similar size meet.
+    classes = {size: size_classes(size, percent) for size in np.unique(sizes[doc]).tolist()}
+    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for which in (0, 1):
+        scale = np.array([classes[size][which] if len(classes[size]) > which else -9 for size in sizes[doc].tolist()], np.int64)
+        at = scale > -9
+        parts.append((hashes[at] ^ scale[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), doc[at]))
+    hashes, doc = (np.concatenate(column) for column in zip(*parts))
+    a, b, own = _stars(hashes, doc)
+    hashes, doc = hashes[own], doc[own]
+    found = [(-1, whole["ids"], whole["sizes"], whole["sets"], b"", b"", ids[a].tobytes(), ids[b].tobytes())]
+    group = (hashes >> np.uint64(20)) % np.uint64(groups)
+    for g in np.unique(group):
+        at = group == g
+        here, local = np.unique(doc[at], return_inverse=True)
+        found.append((int(g), ids[here].tobytes(), b"", b"", hashes[at].tobytes(), pack(local), b"", b""))
+    return _table(_PREFIXES, found)
 
 
 def _documents(batches):
@@ -205,12 +281,10 @@ def shingle_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    table = summed_table(docs, partial(_slots, length=length), SLOTS)
-    common = spark.sparkContext.broadcast(np.ceil(np.log2(table + 1.0)).astype(np.uint8))
-
     path, groups = fresh_dir(spark, "shingles"), group_count(spark)
-    docs.mapInArrow(partial(_prefixes, length=length, percent=percent, groups=groups, common=common),
-                    _PREFIXES).write.parquet(path)
+    (docs.mapInArrow(partial(_incidence, length=length, groups=groups), _INCIDENCE)
+     .groupBy("grp").applyInArrow(_frequencies, _REPEATED)
+     .groupBy("block").applyInArrow(lambda block: _prefixes(block, percent, groups), _PREFIXES).write.parquet(path))
     staged = spark.read.schema(_PREFIXES).parquet(path)
     known = staged.where("grp = -1").select("ids", "sizes", "sets").mapInArrow(_documents, "id long, size long, set binary")
     near = (staged.where("grp = -1").select("a", "b").mapInArrow(_near, "a long, b long")

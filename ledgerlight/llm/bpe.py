@@ -6,7 +6,6 @@ end at a position; the right one is the token that can follow the last token of
 the prefix before it. Following the last tokens backwards gives the ids.
 """
 
-import json
 from functools import lru_cache, partial
 
 import numpy as np
@@ -15,52 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.merges import PRETOKEN, Vocabulary
 from ledgerlight.llm.pretokens import UnitIds, default_tokenizer
 from ledgerlight.sources.tables import read_table
 
-#: How byte-level vocabularies cut a text before merging.
-PRETOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def byte_letters() -> dict[str, int]:
-    """The printable character that a byte-level vocabulary writes for each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
-
-
-class _Follows(dict):
-    """Whether token ``b`` may stand after token ``a``, by the key ``a << 32 | b``."""
-
-    def __init__(self, ranks: dict[tuple[int, int], int], parts: dict[int, tuple[int, int]]):
-        self.ranks, self.parts = ranks, parts
-
-    def edge(self, token: int, side: int) -> list[tuple[int, float]]:
-        """The tokens that were at this side of ``token`` while it was built, and the merge that ended each."""
-        found, end = [], float("inf")
-        while True:
-            found.append((token, end))
-            if token not in self.parts:
-                return found
-            end = self.ranks[self.parts[token]]
-            token = self.parts[token][side]
-
-    def apart(self, a: int, b: int, before: float = float("inf")) -> bool:
-        """True unless a merge across the border comes first; of equal merges the left one does."""
-        left = self.edge(b, 0)
-        for x, x_end in self.edge(a, 1):
-            for y, y_end in left:
-                rank = self.ranks.get((x, y))
-                if rank is not None and rank < before and rank < x_end and rank <= y_end:
-                    return False
-        return True
-
-    def __missing__(self, key: int) -> bool:
-        if len(self) >= 2_000_000:
-            self.clear()
-        self[key] = found = self.apart(key >> 32, key & 0xFFFFFFFF)
-        return found
-
 
 class PrefixBpe:
     """Encoder and decoder for a byte-level BPE tokenizer file."""
@@ -69,27 +26,16 @@ class PrefixBpe:
         import ahocorasick
         import regex
 
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        vocab, letters = spec["model"]["vocab"], byte_letters()
-        added = {item["content"]: item["id"] for item in spec["added_tokens"]}
-        self.bytes = {i: bytes(letters[c] for c in word) for word, i in vocab.items() if word not in added}
-        ranks, parts = {}, {}
-        for rank, merge in enumerate(spec["model"]["merges"]):
-            a, b = merge.split(" ") if isinstance(merge, str) else merge
-            pair, whole = (vocab[a], vocab[b]), vocab[a + b]
-            if whole in parts:
-                raise ValueError(f"two merges make token {whole}; its encoding is not unique")
-            ranks[pair], parts[whole] = rank, pair
-        self.follows = _Follows(ranks, parts)
+        vocabulary = Vocabulary(path)
+        self.bytes, self.added, self.follows = vocabulary.bytes, vocabulary.added, vocabulary.follows
         self.automaton = ahocorasick.Automaton()
         for i, word in self.bytes.items():
-            if i not in parts or self.follows.apart(*parts[i], before=ranks[parts[i]]):
+            if vocabulary.reached(i):
                 self.automaton.add_word(word.decode("latin-1"), (len(word), i))
         self.automaton.make_automaton()
-        self.bytes |= {i: text.encode() for text, i in added.items()}
-        self.added = added
-        self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
+        self.bytes |= {i: text.encode() for text, i in self.added.items()}
+        special = "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))
+        self.special = regex.compile(f"({special})") if special else None
         self.pretokens = regex.compile(PRETOKEN)
 
     def encode_pretoken(self, pretoken: str) -> list[int]:
@@ -144,13 +90,28 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
     The strings of special tokens inside a text become those tokens, and none
     are added. A null text is encoded as an empty one. Null and repeated ids
-    are kept: each row gives one row.
+    are kept: each row gives one row. A vocabulary in which two merges make one
+    token is refused with an error.
     """
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
             .mapInArrow(partial(_encoded, path=tokenizer),
                         f"id {docs.schema[id_col].dataType.simpleString()}, ids binary"))
 
 
+def _round_trips(batches, path: str):
+    codec, _ = prefix_bpe(path)
+    for batch in _encoded(batches, path):
+        texts = [codec.decode(np.frombuffer(ids, "<u4").tolist()) for ids in batch.column(1).to_pylist()]
+        yield batch.append_column("decoded", pa.array(texts, pa.string()))
+
+
+def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id`` and ``ids`` as from ``encode``, and the text that they decode to, in one step."""
+    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+            .mapInArrow(partial(_round_trips, path=tokenizer),
+                        f"id {docs.schema[id_col].dataType.simpleString()}, ids binary, decoded string"))
+
+
 def decode(ids: F.Column | str, tokenizer: str) -> F.Column:
     """The text of a column of encoded ids, special tokens included; null stays null."""
     @F.pandas_udf("string")
@@ -163,8 +124,7 @@ def decode(ids: F.Column | str, tokenizer: str) -> F.Column:
 
 def document_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text that decoding them gives back."""
-    path = tokenizer or default_tokenizer()
-    coded = encode(read_table(spark, data_dir, "documents"), path)
+    coded = round_trip(read_table(spark, data_dir, "documents"), tokenizer or default_tokenizer())
     return coded.select(F.col("id").alias("doc_id"), (F.length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(decode("ids", path).cast("binary"), 256).alias("decoded_sha256"))
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -27,8 +27,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.merges import Vocabulary
 from ledgerlight.llm.packing import group_count, pack, unpack
-from ledgerlight.llm.pretokens import default_tokenizer, load_tokenizer
+from ledgerlight.llm.pretokens import default_tokenizer, fast_encoder
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
@@ -69,11 +70,10 @@ class Aligner:
     def __init__(self, path_a: str, path_b: str):
         from sentencepiece import SentencePieceProcessor
 
-        self.a = load_tokenizer(path_a)
-        self.a.encode_special_tokens = True  # their strings are plain text
-        vocab = self.a.get_vocab()
-        self.a_size = np.zeros(max(vocab.values()) + 1, np.int64)
-        self.a_size[list(vocab.values())] = list(map(len, vocab))  # one letter for each byte
+        self.a = fast_encoder(path_a, special=False)
+        data = Vocabulary(path_a).bytes
+        self.a_size = np.zeros(max(data) + 1, np.int64)
+        self.a_size[list(data)] = list(map(len, data.values()))
         self.b = SentencePieceProcessor(model_file=path_b)
         self.b_bytes = [
             bytes([int(self.b.id_to_piece(i)[3:-1], 16)]) if self.b.is_byte(i)
@@ -85,9 +85,8 @@ class Aligner:
         """Ids and byte ends by A and by B for each text; None if the tokens' bytes are not the text's."""
         texts = ["x" + text for text in texts]  # B then adds its space before the x
         found = []
-        for text, a, b in zip(texts, self.a.encode_batch_fast(texts, add_special_tokens=False),
-                              self.b.encode(texts, num_threads=1)):
-            a, data = np.array(a.ids), text.encode()
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a, data = self.a(text).astype(np.int64), text.encode()
             a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
             same = a_ends[-1] == len(data) and b" " + data == b"".join(map(self.b_bytes.__getitem__, b))
             own_a, own_b = a_ends > 1, b_ends > 2

@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from ledgerlight.llm import token_links as module
-from ledgerlight.llm.bpe import byte_letters
+from ledgerlight.llm.merges import byte_letters
 from ledgerlight.llm.pretokens import default_tokenizer, load_tokenizer
 from ledgerlight.llm.token_links import document_token_links
 

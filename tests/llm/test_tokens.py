@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerlight.llm.bpe import decode, encode, prefix_bpe
-from ledgerlight.llm.pretokens import default_tokenizer, load_tokenizer, units
+from ledgerlight.llm.pretokens import default_tokenizer, fast_encoder, load_tokenizer, units
 from ledgerlight.llm.token_counts import token_counts
 from ledgerlight.llm.token_files import pack_blocks, read_token_files, unpack_blocks, write_token_files
 
@@ -73,8 +74,7 @@ def test_prefix_encoding_equals_merging(text):
     assert prefix_bpe(path)[0].encode(text) == load_cached(path).encode(text, add_special_tokens=False).ids
 
 
-def load_cached(path, kept={}):
-    return kept.setdefault(path, load_tokenizer(path))
+load_cached = lru_cache(load_tokenizer)
 
 
 def test_token_files(spark, docs, expected, tmp_path):
@@ -109,3 +109,20 @@ def test_digest_of_ids_is_that_of_their_bytes(spark):
         F.sha2("ids", 256)).first()
     ids = load_tokenizer(default_tokenizer()).encode("the end").ids
     assert row[0] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("aeinst '\n.\t é1\x1c\x85  世<|endoftext|>"), max_size=60))
+def test_fast_encoder_equals_the_library(text):
+    path = default_tokenizer()
+    assert fast_cached(path)(text).tolist() == load_cached(path).encode(text, add_special_tokens=False).ids
+
+
+fast_cached = lru_cache(fast_encoder)
+
+
+@pytest.mark.parametrize("part", ["x", " ", "\n", "世", "!", "1", "ab "])
+def test_fast_encoder_on_long_runs(part):
+    path = default_tokenizer()
+    text = part * 300_000
+    assert fast_cached(path)(text).tolist() == load_cached(path).encode(text, add_special_tokens=False).ids

@@ -7,13 +7,15 @@ they travel to the pages as one short list per site.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
-#: Share of a small site's text in lines of all its pages from which the pages are copies of each other.
+#: Standard errors by which a line's share has to exceed the ratio: a few pages alone prove little.
+ERRORS = 1.96
+#: A page of which boilerplate would take this share of the text is a copy of others, and stays whole.
 COPIED = 0.9
 
 
@@ -25,57 +27,60 @@ def _lines(text: str) -> Column:
     return F.split(F.col(f"`{text}`"), "\n", -1)
 
 
-def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = 0.05,
-                      min_pages: int = 5) -> DataFrame:
+def lowest_share(count: Column, pages: Column, errors: float = ERRORS) -> Column:
+    """The lower end of the Wilson interval around ``count / pages``."""
+    square = errors * errors
+    middle = count + square / 2
+    return (middle - errors * F.sqrt(count * (pages - count) / pages + square / 4)) / (pages + square)
+
+
+def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = 0.05) -> DataFrame:
     """``site`` and ``line`` (a hash) of lines on more than ``ratio`` of the site's pages.
 
-    A line has to be on ``min_pages`` pages at least, since on a site of a few
-    pages every line has a high share. On a site of fewer pages, the lines that
-    all of at least two pages have count instead, unless they make up ``COPIED``
-    of its text: its pages are then copies, not pages with a common menu. A line
-    counts once for each row that holds it, without white space around it. Blank
-    lines, null texts and rows without a site give no lines; a null text still
-    counts as one of its site's pages.
+    One rule holds for sites of any size: several pages have the line, and their
+    share is above the ratio even at the lower end of its confidence interval. A
+    line counts once for each row that holds it, without white space around it.
+    Blank lines, null texts and rows without a site give no lines; a null text
+    still counts as one of its site's pages.
     """
     pages = pages.select(F.col(f"`{site_col}`").cast("string").alias("site"), F.col(f"`{text_col}`").alias("text"))
     pages = pages.where("site IS NOT NULL")
-    lines = F.filter(_lines("text"), lambda line: F.trim(line) != "")
-    sized = F.transform(lines, lambda line: F.struct(_key(line).alias("line"), F.length(F.trim(line)).alias("chars")))
-    on = (pages.select("site", F.inline(F.array_distinct(sized)))
-          .groupBy("site", "line").agg(F.count("*").alias("count"), F.max("chars").alias("chars"))
-          .where(F.col("count") >= min(2, min_pages)))
-    length = F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(F.trim(line)))
-    total = pages.groupBy("site").agg(F.count("*").alias("pages"), F.sum(length).alias("text_chars"))
-    often = (F.col("count") >= min_pages) & (F.col("count") > ratio * F.col("pages"))
-    everywhere = F.col("pages").between(2, min_pages - 1) & (F.col("count") == F.col("pages"))
-    shared = F.sum(F.col("chars") * F.col("pages")).over(Window.partitionBy("site"))
-    return (on.join(total, "site").where(often | everywhere).withColumn("shared", shared)
-            .where((F.col("pages") >= min_pages) | (F.col("shared") < COPIED * F.col("text_chars"))).select("site", "line"))
+    lines = F.transform(F.filter(_lines("text"), lambda line: F.trim(line) != ""), _key)
+    on = (pages.select("site", F.explode(F.array_distinct(lines)).alias("line"))
+          .groupBy("site", "line").agg(F.count("*").alias("count")).where("count > 1"))
+    total = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    return on.join(total, "site").where(lowest_share(F.col("count"), F.col("pages")) > ratio).select("site", "line")
 
 
 def drop_site_lines(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = 0.05,
-                    min_pages: int = 5, dropped_col: str = "dropped_lines", counted: DataFrame | None = None) -> DataFrame:
+                    dropped_col: str = "dropped_lines", counted: DataFrame | None = None) -> DataFrame:
     """``pages`` without their sites' boilerplate lines, and how many lines each row lost.
 
-    Every row stays, in all its columns; a text of boilerplate alone becomes
-    empty and a null text stays null. ``dropped_col`` replaces a column of that name.
+    Every row stays, in all its columns. A page that would lose ``COPIED`` of its
+    text or more is a copy of other pages and keeps all of it, so that no text is
+    lost because it was copied often. A null text stays null. ``dropped_col`` replaces a column of that name.
     Lines are counted on the pages of ``counted`` if given, such as ``pages`` without copies.
     """
     spark = pages.sparkSession
     path = fresh_dir(spark, "site-lines")
-    (boilerplate_lines(pages if counted is None else counted, site_col, text_col, ratio, min_pages)
+    (boilerplate_lines(pages if counted is None else counted, site_col, text_col, ratio)
      .groupBy("site").agg(F.collect_list("line").alias("lines")).write.parquet(path))
     # Read back, the lists have a known size: Spark broadcasts them only if they are small.
     taken = set(pages.columns)
-    site, drop = (next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n not in taken)
-                  for name in ("boilerplate_site", "boilerplate"))
+    site, drop, left = (next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n not in taken)
+                        for name in ("boilerplate_site", "boilerplate", "lines_left"))
     lists = spark.read.schema("site string, lines array<bigint>").parquet(path).toDF(site, drop)
     joined = pages.join(lists, F.col(f"`{site_col}`").cast("string") == F.col(site), "left")
     kept = F.filter(_lines(text_col), lambda line: ~F.array_contains(F.col(drop), _key(line)))
-    text = F.when(F.col(drop).isNull(), F.col(f"`{text_col}`")).otherwise(F.array_join(kept, "\n"))
-    lost = F.when(F.col(drop).isNull() | F.col(f"`{text_col}`").isNull(), 0).otherwise(
-        F.size(_lines(text_col)) - F.size(kept))
-    return joined.withColumns({dropped_col: lost, text_col: text}).drop(site, drop)
+
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(F.trim(line)))
+    joined = joined.withColumn(left, F.when(F.col(drop).isNotNull() & F.col(f"`{text_col}`").isNotNull(), kept))
+    joined = joined.withColumn(left, F.when(size(F.col(left)) > (1 - COPIED) * size(_lines(text_col)), F.col(left)))
+    whole = F.col(left).isNull()
+    return joined.withColumns({
+        dropped_col: F.when(whole, 0).otherwise(F.size(_lines(text_col)) - F.size(left)),
+        text_col: F.when(whole, F.col(f"`{text_col}`")).otherwise(F.array_join(left, "\n"))}).drop(site, drop, left)
 
 
 def documents_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Operators on whole corpora against brute force, on small texts that the test makes up."""
 
+import math
 import random
 import re
 
@@ -93,7 +94,7 @@ def test_site_lines(spark):
     rows = [("a", f"menu \nown {k}\n") for k in range(30)] + [("b", "menu\nx"), (None, "menu"), ("a", None), ("a", "menu")]
     got = drop_site_lines(spark.createDataFrame(rows, "site string, text string"), "site")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
-        [("a", f"own {k}\n", 1) for k in range(30)] + [("b", "menu\nx", 0), (None, "menu", 0), ("a", None, 0), ("a", "", 1)],
+        [("a", f"own {k}\n", 1) for k in range(30)] + [("b", "menu\nx", 0), (None, "menu", 0), ("a", None, 0), ("a", "menu", 0)],
         key=repr)
 
 
@@ -104,10 +105,34 @@ def test_lines_of_small_sites(spark):
             ("four", "menu\na\nb"), ("four", "menu\na\nc"), ("four", "menu\na\nd"), ("four", "menu\ne"), ("one", "menu")]
     got = drop_site_lines(spark.createDataFrame(rows, "site string, text string"), "site").select("site", "text").collect()
     assert sorted(map(tuple, got)) == sorted(
-        [("two", "own 1"), ("two", "own 2"), ("four", "a\nb"), ("four", "a\nc"), ("four", "a\nd"), ("four", "e")]
+        [("two", "own 1"), ("two", "own 2"), ("four", "b"), ("four", "c"), ("four", "d"), ("four", "e")]
         + [row for row in rows if row[0] in ("same", "edited", "one")])
 
 
+def test_one_rule_for_sites_of_all_sizes(spark):
+    rng = random.Random(9)
+    rows, want = [], []
+    for pages in (2, 3, 4, 5, 8, 13, 20, 39, 60, 100):
+        site = [[line for k, line in enumerate(["home", "about", "licence", "contact"]) if rng.random() < (1, .8, .2, .05)[k]]
+                + [f"own text {pages} {k} {part}" for part in range(3)] for k in range(pages)]
+        site[-1] = site[0][:-1] + ["edited"]  # a near copy
+        often = set()
+        for line in {line for page in site for line in page}:
+            n = sum(line in page for page in site)
+            z, share = 1.96, n / pages
+            low = (share + z * z / 2 / pages - z * math.sqrt(share * (1 - share) / pages + z * z / 4 / pages**2)) / (1 + z * z / pages)
+            if n > 1 and low > 0.05:
+                often.add(line)
+        for page in site:
+            kept = [line for line in page if line not in often]
+            whole = len("".join(kept)) <= 0.1 * len("".join(page))
+            rows.append((f"site{pages}", "\n".join(page), "clash"))
+            want.append((f"site{pages}", "\n".join(page if whole else kept), 0 if whole else len(page) - len(kept)))
+    table = spark.createDataFrame(rows, "site string, text string, boilerplate string").repartition(3)
+    got = drop_site_lines(table, "site").select("site", "text", "dropped_lines").collect()
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_copies_are_not_boilerplate(spark):
     rng = random.Random(5)
     def prose(n):

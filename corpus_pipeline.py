@@ -36,8 +36,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
      .groupBy("source", "component_id").agg(F.min("id").alias("doc_id")).select("doc_id").write.parquet(path))
     first = spark.read.schema(docs.select("doc_id").schema).parquet(path)
     counted = docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
-    return drop_site_lines(docs, "source", counted=counted).withColumn("n_chars", F.length("text").cast(
-        docs.schema["n_chars"].dataType)).select(*docs.columns)
+    spare = "dropped_lines" + "_" * max(map(len, docs.columns))
+    kept = drop_site_lines(docs, "source", counted=counted, dropped_col=spare)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Forecasts of a film's gross revenue, learned from earlier films."""
+"""What goes with a film's gross revenue, and forecasts of it learned from earlier films."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -56,3 +57,46 @@ def gross_forecast(films: DataFrame, last_year: int = LAST_TRAINING_YEAR) -> Dat
 def film_gross_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross of each prepared film after 2015, beside what earlier films let one expect."""
     return gross_forecast(prepared(spark, data_dir)).select("name", "year", "gross", "predicted_gross")
+
+
+#: Features whose own part in the gross is told apart.
+DRIVERS = ("year", "score", "votes", "budget", "runtime")
+
+
+def own_correlations(covariance: np.ndarray, rows: int) -> list[tuple[float | None, float | None]]:
+    """For each variable but the last, its correlation with the last one, plain and with the others held fixed.
+
+    The second is the correlation of what is left of both after a least-squares
+    fit on the other variables; NULL if nothing is left, or from too few rows.
+    """
+    last, found = len(covariance) - 1, []
+    spread = np.sqrt(np.diag(covariance))
+    with np.errstate(all="ignore"):
+        matrix = covariance / np.outer(spread, spread)
+    constant = spread == 0
+    for i in range(last):
+        plain = matrix[i, last]
+        own = None
+        rest = [k for k in range(last) if k != i and not constant[k]]
+        pair = [i, last]
+        if rows >= last + 2 and not constant[pair].any() and np.isfinite(covariance).all():
+            left = matrix[np.ix_(pair, pair)] - matrix[np.ix_(pair, rest)] @ np.linalg.pinv(
+                matrix[np.ix_(rest, rest)], rcond=1e-10) @ matrix[np.ix_(rest, pair)]
+            if min(left[0, 0], left[1, 1]) > 1e-9:
+                own = float(np.clip(left[0, 1] / np.sqrt(left[0, 0] * left[1, 1]), -1, 1))
+        found.append((float(np.clip(plain, -1, 1)) if np.isfinite(plain) and rows > 1 else None, own))
+    return found
+
+
+def gross_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each film feature's correlation with gross, and the part that other features don't explain.
+
+    One aggregate gives the covariances; the rest is arithmetic on that small table.
+    """
+    names = [*DRIVERS, "gross"]
+    # An amount too large to hold counts as infinite, which leaves its correlations undefined.
+    films = prepared(spark, data_dir).select(*[F.coalesce(F.col(c).cast("double"), F.lit(float("inf"))).alias(c) for c in names])
+    count, *sums = films.agg(F.count(F.lit(1)), *[F.covar_pop(a, b) for a in names for b in names]).first()
+    covariance = np.array([np.nan if value is None else value for value in sums], float).reshape(len(names), -1)
+    return spark.createDataFrame([(name, *pair) for name, pair in zip(DRIVERS, own_correlations(covariance, count))],
+                                 "feature string, corr double, partial_corr double")

@@ -263,6 +263,27 @@ def job_record_at(spark: SparkSession, data_dir: str, i: int = 116,
     return _records(with_descriptions(found, parsed))
 
 
+def crawl_todo(spark: SparkSession, data_dir: str, origin: str = ORIGIN) -> DataFrame:
+    """The pages that the searches lead to and the crawl hasn't stored, with how many searches need each.
+
+    ``kind`` is ``search`` for a search's first page, ``next`` for a further
+    listing page and ``job`` for a posting; a page of several kinds has the first.
+    """
+    s, pages = searches(spark, data_dir), crawl(spark, data_dir)
+    parsed = parsed_pages(pages, ["next_href"], ["href"])
+    chain = chains(s, parsed, origin).select("search_id", "url")
+    links = parsed.filter((F.col("item") > 0) & F.col("href").isNotNull()).select("url", F.concat(F.lit(origin), "href").alias("needed"))
+    needed = (with_search_urls(s, origin).select("search_id", F.col("url").alias("needed"), F.lit(0).alias("rank"))
+              .unionByName(chain.join(next_links(parsed, origin).withColumnRenamed("next_url", "needed"), "url")
+                           .select("search_id", "needed", F.lit(1).alias("rank")))
+              .unionByName(chain.join(links, "url").select("search_id", "needed", F.lit(2).alias("rank"))))
+    missing = needed.join(pages.select(F.col("url").alias("needed")), "needed", "left_anti")
+    return (missing.groupBy("needed", "search_id").agg(F.min("rank").alias("rank"))
+            .groupBy(F.col("needed").alias("url")).agg(
+                F.element_at(F.array(*map(F.lit, ("search", "next", "job"))), F.min("rank") + 1).alias("kind"),
+                F.count(F.lit(1)).alias("searches")))
+
+
 # --- the same results in SQL -----------------------------------------------
 SEARCH_URLS_SQL = ("SELECT search_id, position, location, '" + ORIGIN + "/jobs?q=' || position "
                    "|| '&l=' || location || '" + SEARCH_SUFFIX + "' AS url FROM job_searches")

@@ -1,4 +1,4 @@
-"""Checks of the daily panels before anything is computed from them.
+"""Checks of the daily panels before anything is computed from them, and one clean panel of both.
 
 Both panels are first reduced to one row per location and date, with a flag for
 each broken rule; gaps and falling totals then need only that location's calendar.
@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlight.functions.text import strip_space
+from ledgerlight.functions.text import strip_space, text_to_long
 from ledgerlight.operators.stats import as_number
 from ledgerlight.plans.panel import deaths, vaccinations
+from ledgerlight.session import fresh_dir
 
 #: Text columns that name things; every other text column holds a count.
 NAMES = ("iso_code", "continent", "location")
@@ -76,6 +77,33 @@ def panel_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("panel", "location", "day", "rule"))
 
 
+def clean_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both panels as one table with a row per location and day, and numbers as numbers.
+
+    Repeated rows become one, with the greatest value of each column. The table
+    is written to ``clean`` under ``out_dir`` (a fresh folder by default), and
+    counts that can't be read to ``unreadable``, with their table, location, day,
+    column and text.
+    """
+    path = out_dir or fresh_dir(spark, "clean-panel")
+    typed, unreadable = [], []
+    for name, panel in (("covid_deaths", deaths(spark, data_dir)), ("covid_vaccinations", vaccinations(spark, data_dir))):
+        texts, _ = count_columns(panel)
+        keys = {"location": strip_space("location"), "day": F.to_date("date")}
+        values = {c: text_to_long(c) if c in texts else F.col(c) if c in NAMES else as_number(panel, c)
+                  for c in panel.columns if c not in ("location", "date")}
+        typed.append(panel.select(*[column.alias(c) for c, column in (keys | values).items()]))
+        unreadable.append(panel.select(
+            F.lit(name).alias("source_table"), *[column.alias(c) for c, column in keys.items()],
+            F.inline(F.filter(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"), text_to_long(c).alias("value"))
+                                        for c in texts]), lambda cell: cell["text"].isNotNull() & cell["value"].isNull()))).drop("value"))
+    unreadable[0].unionByName(unreadable[1]).write.parquet(f"{path}/unreadable")
+    both = typed[0].unionByName(typed[1], allowMissingColumns=True)
+    columns = [c for c in both.columns if c not in ("location", "day")]
+    both.groupBy("location", "day").agg(*[F.max(c).alias(c) for c in columns]).write.parquet(f"{path}/clean")
+    return spark.read.parquet(f"{path}/clean")
+
+
 # --- the same results in SQL -----------------------------------------------
 def _audit_sql(panel: str, texts: tuple[str, ...], numbers: tuple[str, ...]) -> str:
     table = f"covid_{panel}"
@@ -100,3 +128,21 @@ PANEL_QUALITY_AUDIT_SQL = (
       "AND e.total_cases IS NOT NULL AND NOT isnan(e.total_cases))"
     + " UNION ALL SELECT DISTINCT 'vaccinations', v.location, CAST(v.date AS DATE), 'unmatched' FROM covid_vaccinations v "
       "ANTI JOIN covid_deaths d ON v.location = d.location AND v.date = d.date")
+
+
+def _count_sql(column: str) -> str:
+    text = f"trim({column})"
+    return (f"max(CASE WHEN {text} = '' THEN 0 WHEN regexp_full_match({text}, '-?[0-9]+') "
+            f"THEN TRY_CAST({text} AS BIGINT) END) AS {column}")
+
+
+_NUMBER_SQL = "max(CASE WHEN NOT isnan({c}) THEN {c} END) AS {c}"
+CLEAN_PANEL_SQL = (
+    "SELECT trim(location) AS location, CAST(date AS DATE) AS day, max(iso_code) AS iso_code, max(continent) AS continent, "
+    + ", ".join(_count_sql(c) if c in ("total_deaths", "new_deaths", "icu_patients", "hosp_patients", "new_vaccinations",
+                                       "total_vaccinations", "people_vaccinated", "people_fully_vaccinated")
+                else _NUMBER_SQL.format(c=c) for c in (
+        "population", "total_cases", "new_cases", "total_deaths", "new_deaths", "new_cases_per_million", "reproduction_rate",
+        "icu_patients", "hosp_patients", "new_tests", "total_tests", "new_vaccinations", "total_vaccinations",
+        "people_vaccinated", "people_fully_vaccinated", "positive_rate"))
+    + " FROM (SELECT * FROM covid_deaths UNION ALL BY NAME SELECT * FROM covid_vaccinations) GROUP BY ALL")

@@ -15,7 +15,7 @@ from ledgerlight.sources.tables import read_table
 
 #: Standard errors by which a line's share has to exceed the ratio: a few pages alone prove little.
 ERRORS = 1.96
-#: A page of which boilerplate would take this share of the text is a copy of others, and stays whole.
+#: A page that shares more than this part of its text with its site is a copy of other pages, not a page with a menu.
 COPIED = 0.9
 
 
@@ -52,35 +52,41 @@ def boilerplate_lines(pages: DataFrame, site_col: str, text_col: str = "text", r
     return on.join(total, "site").where(lowest_share(F.col("count"), F.col("pages")) > ratio).select("site", "line")
 
 
-def drop_site_lines(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = 0.05,
-                    dropped_col: str = "dropped_lines", counted: DataFrame | None = None) -> DataFrame:
-    """``pages`` without their sites' boilerplate lines, and how many lines each row lost.
+def _size(lines: Column) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(F.trim(line)))
 
-    Every row stays, in all its columns. A page that would lose ``COPIED`` of its
-    text or more is a copy of other pages and keeps all of it, so that no text is
-    lost because it was copied often. A null text stays null. ``dropped_col`` replaces a column of that name.
-    Lines are counted on the pages of ``counted`` if given, such as ``pages`` without copies.
-    """
-    spark = pages.sparkSession
+
+def _with_lists(pages: DataFrame, site_col: str, lines: DataFrame, drop: str) -> DataFrame:
+    """``pages`` with the list of their site's ``lines`` in column ``drop``; NULL if it has none."""
+    spark, site = pages.sparkSession, f"{drop}_site"
     path = fresh_dir(spark, "site-lines")
-    (boilerplate_lines(pages if counted is None else counted, site_col, text_col, ratio)
-     .groupBy("site").agg(F.collect_list("line").alias("lines")).write.parquet(path))
+    lines.groupBy("site").agg(F.collect_list("line").alias("lines")).write.parquet(path)
     # Read back, the lists have a known size: Spark broadcasts them only if they are small.
-    taken = set(pages.columns)
-    site, drop, left = (next(n for n in (name + "_" * k for k in range(len(taken) + 1)) if n not in taken)
-                        for name in ("boilerplate_site", "boilerplate", "lines_left"))
     lists = spark.read.schema("site string, lines array<bigint>").parquet(path).toDF(site, drop)
-    joined = pages.join(lists, F.col(f"`{site_col}`").cast("string") == F.col(site), "left")
-    kept = F.filter(_lines(text_col), lambda line: ~F.array_contains(F.col(drop), _key(line)))
+    return pages.join(lists, F.col(f"`{site_col}`").cast("string") == F.col(site), "left").drop(site)
+
 
-    def size(lines: Column) -> Column:
-        return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + F.length(F.trim(line)))
-    joined = joined.withColumn(left, F.when(F.col(drop).isNotNull() & F.col(f"`{text_col}`").isNotNull(), kept))
-    joined = joined.withColumn(left, F.when(size(F.col(left)) > (1 - COPIED) * size(_lines(text_col)), F.col(left)))
-    whole = F.col(left).isNull()
+def drop_site_lines(pages: DataFrame, site_col: str, text_col: str = "text", ratio: float = 0.05,
+                    dropped_col: str = "dropped_lines") -> DataFrame:
+    """``pages`` without their sites' boilerplate lines, and how many lines each row lost.
+
+    Every row stays, in all its columns; a text of boilerplate alone becomes
+    empty and a null text stays null. Lines are counted twice: pages that share
+    more than ``COPIED`` of their text with their site are copies, and don't
+    count the second time, so that no text is lost because it was copied often.
+    If all pages of a site are copies, they stay as they are. ``dropped_col``
+    replaces a column of that name.
+    """
+    drop = "boilerplate" + "_" * max(map(len, pages.columns))
+    kept = F.filter(_lines(text_col), lambda line: ~F.array_contains(F.col(drop), _key(line)))
+    narrow = pages.select(F.col(f"`{site_col}`"), F.col(f"`{text_col}`"))
+    shared = _with_lists(narrow, site_col, boilerplate_lines(pages, site_col, text_col, ratio), drop)
+    single = shared.where(F.coalesce(_size(kept) >= (1 - COPIED) * _size(_lines(text_col)), F.lit(True)))
+    joined = _with_lists(pages, site_col, boilerplate_lines(single, site_col, text_col, ratio), drop)
+    whole = F.col(drop).isNull() | F.col(f"`{text_col}`").isNull()
     return joined.withColumns({
-        dropped_col: F.when(whole, 0).otherwise(F.size(_lines(text_col)) - F.size(left)),
-        text_col: F.when(whole, F.col(f"`{text_col}`")).otherwise(F.array_join(left, "\n"))}).drop(site, drop, left)
+        dropped_col: F.when(whole, 0).otherwise(F.size(_lines(text_col)) - F.size(kept)),
+        text_col: F.when(whole, F.col(f"`{text_col}`")).otherwise(F.array_join(kept, "\n"))}).drop(drop)
 
 
 def documents_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def test_site_lines(spark):
     rows = [("a", f"menu \nown {k}\n") for k in range(30)] + [("b", "menu\nx"), (None, "menu"), ("a", None), ("a", "menu")]
     got = drop_site_lines(spark.createDataFrame(rows, "site string, text string"), "site")
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
-        [("a", f"own {k}\n", 1) for k in range(30)] + [("b", "menu\nx", 0), (None, "menu", 0), ("a", None, 0), ("a", "menu", 0)],
+        [("a", f"own {k}\n", 1) for k in range(30)] + [("b", "menu\nx", 0), (None, "menu", 0), ("a", None, 0), ("a", "", 1)],
         key=repr)
 
 
@@ -116,18 +116,20 @@ def test_one_rule_for_sites_of_all_sizes(spark):
         site = [[line for k, line in enumerate(["home", "about", "licence", "contact"]) if rng.random() < (1, .8, .2, .05)[k]]
                 + [f"own text {pages} {k} {part}" for part in range(3)] for k in range(pages)]
         site[-1] = site[0][:-1] + ["edited"]  # a near copy
-        often = set()
-        for line in {line for page in site for line in page}:
-            n = sum(line in page for page in site)
-            z, share = 1.96, n / pages
-            low = (share + z * z / 2 / pages - z * math.sqrt(share * (1 - share) / pages + z * z / 4 / pages**2)) / (1 + z * z / pages)
-            if n > 1 and low > 0.05:
-                often.add(line)
+
+        def common(counted):
+            n, z, found = len(counted), 1.96, set()
+            for line in {line for page in counted for line in page}:
+                share = (times := sum(line in page for page in counted)) / n
+                low = (share + z * z / 2 / n - z * math.sqrt(share * (1 - share) / n + z * z / 4 / n**2)) / (1 + z * z / n)
+                found |= {line} if times > 1 and low > 0.05 else set()
+            return found
+        first = common(site)
+        often = common([page for page in site if len("".join(set(page) - first)) >= 0.1 * len("".join(page))])
         for page in site:
             kept = [line for line in page if line not in often]
-            whole = len("".join(kept)) <= 0.1 * len("".join(page))
             rows.append((f"site{pages}", "\n".join(page), "clash"))
-            want.append((f"site{pages}", "\n".join(page if whole else kept), 0 if whole else len(page) - len(kept)))
+            want.append((f"site{pages}", "\n".join(kept), len(page) - len(kept)))
     table = spark.createDataFrame(rows, "site string, text string, boilerplate string").repartition(3)
     got = drop_site_lines(table, "site").select("site", "text", "dropped_lines").collect()
     assert sorted(map(tuple, got)) == sorted(want)

@@ -26,18 +26,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without lines that much of their source repeats.
-
-    Near copies within a source count as one page there: a text does not become
-    boilerplate by being copied often.
-    """
-    path = fresh_dir(spark, "counted-pages")
-    (docs.select(F.col("doc_id").alias("id"), "source").join(shingle_components(docs), "id")
-     .groupBy("source", "component_id").agg(F.min("id").alias("doc_id")).select("doc_id").write.parquet(path))
-    first = spark.read.schema(docs.select("doc_id").schema).parquet(path)
-    counted = docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    """All documents, without lines that much of their source repeats."""
     spare = "dropped_lines" + "_" * max(map(len, docs.columns))
-    kept = drop_site_lines(docs, "source", counted=counted, dropped_col=spare)
+    kept = drop_site_lines(docs, "source", dropped_col=spare)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return kept.select(*docs.columns)

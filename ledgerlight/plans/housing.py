@@ -96,7 +96,7 @@ def address_fill_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("r.PropertyAddress").alias("ref_PropertyAddress"),
         F.col("n.UniqueID").alias("new_UniqueID"), F.col("n.ParcelID").alias("new_ParcelID"),
         F.col("n.PropertyAddress").alias("new_PropertyAddress"),
-        F.coalesce(F.col("n.PropertyAddress"), F.col("r.PropertyAddress")).alias("Input"))
+        F.col("r.PropertyAddress").alias("Input"))
 
 
 def fill_property_address(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ ADDRESS_FILL_CANDIDATES_SQL = (
     "SELECT r.UniqueID AS ref_UniqueID, r.ParcelID AS ref_ParcelID, "
     "r.PropertyAddress AS ref_PropertyAddress, n.UniqueID AS new_UniqueID, "
     "n.ParcelID AS new_ParcelID, n.PropertyAddress AS new_PropertyAddress, "
-    "coalesce(n.PropertyAddress, r.PropertyAddress) AS Input "
+    "r.PropertyAddress AS Input "
     "FROM housing_sales r JOIN housing_sales n ON r.ParcelID = n.ParcelID "
     "AND r.UniqueID <> n.UniqueID WHERE n.PropertyAddress IS NULL")
 FILL_PROPERTY_ADDRESS_SQL = ("SELECT UniqueID, ParcelID, FilledAddress AS PropertyAddress "

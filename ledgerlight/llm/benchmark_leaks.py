@@ -3,14 +3,17 @@
 A window as long as a benchmark item slides to every place where a document
 shares a five-word sequence with an item, or all words of a shorter item; no
 other place can reach the similarity asked for. Windows and items get 64-bit SimHash fingerprints of
-their words. Fingerprints are cut into one block more than the largest distance
-allowed, so close ones agree in a block and an equality join finds them all.
-Weighted shingle similarity then decides.
+their words. Fingerprints are cut into blocks that are wide enough to differ
+between unlike texts. Close fingerprints have a block in which few bits differ,
+so an item is listed under all values that close to its own, and an equality
+join finds every window within the distance. Weighted shingle similarity then
+decides.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +45,12 @@ def _runs(words: Column, length: int) -> Column:
         at.alias("pos"), F.xxhash64(F.slice(words, at + 1, length)).alias("shingle")))
 
 
-def _weighted(shingles: Column) -> Column:
-    """Shingles numbered by occurrence: set operations on these respect how often each occurs."""
-    return F.transform(shingles, lambda s, at: F.struct(
-        s.alias("s"), F.size(F.filter(F.slice(shingles, F.lit(1), at), lambda x: x == s)).alias("k")))
+def _weighted(texts: DataFrame) -> DataFrame:
+    """``key`` and ``shingles``, numbered by occurrence: set operations on these respect how often each occurs."""
+    times = (texts.select("key", F.explode(_shingles(F.col("words"))).alias("shingle"))
+             .groupBy("key", "shingle").agg(F.count(F.lit(1)).cast("int").alias("times")))
+    numbered = F.transform(F.sequence(F.lit(1), F.col("times")), lambda k: F.xxhash64("shingle", k))
+    return times.groupBy("key").agg(F.flatten(F.collect_list(numbered)).alias("shingles"))
 
 
 def _fingerprints(texts: DataFrame) -> DataFrame:
@@ -58,11 +63,22 @@ def _fingerprints(texts: DataFrame) -> DataFrame:
             .groupBy("key").agg(*votes).select("key", reduce(Column.bitwiseOR, bits).alias("print")).join(one, "key"))
 
 
-def _block(blocks: int) -> Column:
-    """The fingerprint's blocks, numbered."""
+def index_shape(radius: int) -> tuple[int, int]:
+    """Into how many blocks to cut fingerprints, and how many bits may differ in the closest block of two within ``radius``."""
+    blocks = max(4, radius // 4 + 1)
+    return blocks, radius // blocks
+
+
+def _blocks(prints: DataFrame, blocks: int, apart: int = 0) -> DataFrame:
+    """The fingerprints' blocks: ``no`` and ``bits``, once for every value at most ``apart`` bits away."""
     edges = [round(64 * k / blocks) for k in range(blocks + 1)]
-    return F.explode(F.array(*[F.struct(F.lit(k).alias("no"), F.shiftrightunsigned("print", a).bitwiseAND(
-        (1 << (b - a)) - 1).alias("bits")) for k, (a, b) in enumerate(zip(edges, edges[1:]))])).alias("block")
+    width = max(b - a for a, b in zip(edges, edges[1:]))
+    changes = [sum(1 << bit for bit in some) for n in range(apart + 1) for some in combinations(range(width), n)]
+    cut = F.array(*[F.struct(F.lit(k).alias("no"), F.shiftrightunsigned("print", a).bitwiseAND((1 << (b - a)) - 1).alias("own"))
+                    for k, (a, b) in enumerate(zip(edges, edges[1:]))])
+    return (prints.select("*", F.inline(cut))
+            .select("*", F.explode(F.lit(changes)).alias("change"))
+            .withColumn("bits", F.col("own").bitwiseXOR(F.col("change"))).drop("own", "change"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -95,18 +111,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                .where(_shingle_count(F.size("words")) / _shingle_count(F.col("n")) >= similarity)
                .select("id", "start", "n", "words", F.xxhash64("words").alias("key")).checkpoint())
 
-    blocks = radius + 1
+    blocks, apart = index_shape(radius)
     left = _fingerprints(windows).select("key", "words", "print")
     # The length of the item that a window was made for, which a shorter document does not have.
     sizes = windows.select("key", "n").distinct()
     right = _fingerprints(items).select(F.col("key").alias("item_key"), F.col("words").alias("item_words"),
                                         "print", F.size("words").alias("n"))
-    near = (left.join(sizes, "key").select("key", "n", "print", _block(blocks)).alias("a")
-            .join(right.select("item_key", "n", "print", _block(blocks)).alias("b"), ["n", "block"])
+    near = (_blocks(left.join(sizes, "key").select("key", "n", "print"), blocks).alias("a")
+            .join(_blocks(right.select("item_key", "n", "print"), blocks, apart).alias("b"), ["n", "no", "bits"])
             .where(F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= radius)
             .select("key", "item_key").distinct())
-    a, b = _weighted(_shingles(F.col("words"))), _weighted(_shingles(F.col("item_words")))
-    alike = (near.join(left.select("key", "words"), "key").join(right.select("item_key", "item_words"), "item_key")
+    item_shingles = _weighted(right.select(F.col("item_key").alias("key"), F.col("item_words").alias("words"))).select(
+        F.col("key").alias("item_key"), F.col("shingles").alias("item_shingles"))
+    a, b = F.col("shingles"), F.col("item_shingles")
+    alike = (near.join(_weighted(left), "key").join(item_shingles, "item_key")
              .select("key", "item_key", (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).alias("similarity"))
              .where(F.col("similarity") >= similarity))
     named = items.select("item_id", F.xxhash64("words").alias("item_key"))

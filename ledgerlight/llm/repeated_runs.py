@@ -22,6 +22,8 @@ from ledgerlight.sources.tables import read_table
 
 #: Lengths of prefixes that are tried before the whole run, and slots for counting each.
 PREFIXES, SLOTS = (1, 3), 1 << 16
+#: Text bytes in a block; a task needs about twenty times as much.
+BLOCK_BYTES = 10 << 20
 #: Suffixes that a group has on average at most; a task holds one group at a time.
 GROUP_SUFFIXES = 2_000_000
 _SUFFIXES = "grp int, done boolean, base long, ids binary, counts binary, codes binary"
@@ -64,7 +66,7 @@ def _row(group: int, done: bool, ids: np.ndarray, doc: np.ndarray, codes: np.nda
 
 def _suffixes(batches, length: int, groups: int, split: list[np.ndarray]):
     """A block's distinct suffixes by group, and repeats that show within the block."""
-    for ids, texts in blocks(batches):
+    for ids, texts in blocks(batches, BLOCK_BYTES):
         order = np.argsort(ids, kind="stable")
         ids, words = ids[order], [word_hashes(texts[k].encode().split()) for k in order]
         codes = [_codes(own, length) for own in words]

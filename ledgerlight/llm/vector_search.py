@@ -12,12 +12,12 @@ import heapq
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlight.llm.packing import group_count
 from ledgerlight.sources.tables import read_table
 
 _CODED = "vec_id long, first int, second int, vector binary, is_query boolean"
@@ -84,7 +84,7 @@ def visited_cells(one: np.ndarray, two: np.ndarray, held: np.ndarray, wanted: fl
     return seen
 
 
-def _visits(batches, books, held: np.ndarray, wanted: float, blocks: np.ndarray):
+def _visits(batches, books, held: np.ndarray, wanted: float, blocks: np.ndarray, starts: np.ndarray):
     """A query's row for each block of entries it visits, with the second centroids wanted there."""
     half = books[0].shape[1]
     for batch in batches:
@@ -92,32 +92,60 @@ def _visits(batches, books, held: np.ndarray, wanted: float, blocks: np.ndarray)
             unit = _unit(np.frombuffer(vector)[None])
             seen = visited_cells(_distances(unit[:, :half], books[0])[0], _distances(unit[:, half:], books[1])[0],
                                  held, wanted)
-            rows = [(int(a), block, key, vector, np.packbits(seen[a]).tobytes())
+            rows = [(int(starts[a]) + block, True, key, vector, None, np.packbits(seen[a]).tobytes())
                     for a in np.flatnonzero((seen & (held > 0)).any(axis=1)) for block in range(blocks[a])]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+            kinds = [pa.int32(), pa.bool_(), pa.int64(), pa.binary(), pa.int32(), pa.binary()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                  names=["first", "block", "query_id", "vector", "wanted"])
+                                  names=["block", "asks", "id", "vector", "second", "wanted"])
 
 
-def _ranked(queries: pd.DataFrame, entries: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Each query's nearest ``k`` of one block, ties to the smaller id."""
+def _ranked(batches, k: int):
+    """Each query's nearest ``k`` of every block it visits, ties to the smaller id.
+
+    Rows come block by block, entries before queries, so that a task holds the
+    entries of one block and a batch of its queries at a time.
+    """
+    at, parts, entries = None, [], None
+    for batch in batches:
+        block, asks = (batch[name].to_numpy(zero_copy_only=False) for name in ("block", "asks"))
+        cuts = np.flatnonzero((np.diff(block) != 0) | (np.diff(asks.astype(np.int8)) != 0)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(block)]):
+            if start == end:
+                continue
+            if block[start] != at:
+                at, parts, entries = block[start], [], None
+            part = batch.slice(start, end - start)
+            if not asks[start]:
+                parts.append(part)
+            elif parts or entries:
+                entries = entries or _entries(parts)
+                parts = []
+                yield _nearest_entries(part, *entries, k)
+
+
+def _entries(parts: list[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """Ids, second centroids, vectors and their lengths."""
+    table = pa.Table.from_batches(parts)
+    rows = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float64).reshape(len(table), -1)
+    return table["id"].to_numpy(), table["second"].to_numpy(), rows, np.sqrt((rows * rows).sum(axis=1))
+
+
+def _nearest_entries(queries: pa.RecordBatch, ids: np.ndarray, second: np.ndarray, rows: np.ndarray, norms: np.ndarray,
+                     k: int) -> pa.RecordBatch:
     found = []
-    if len(queries) and len(entries):
-        ids = entries["vec_id"].to_numpy()
-        rows = np.frombuffer(b"".join(entries["vector"]), np.float64).reshape(len(entries), -1)
-        second, norms = entries["second"].to_numpy(), np.sqrt((rows * rows).sum(axis=1))
-        for key, vector, wanted in zip(queries["query_id"], queries["vector"], queries["wanted"]):
-            query = np.frombuffer(vector)
-            own = np.flatnonzero((np.unpackbits(np.frombuffer(wanted, np.uint8))[second] == 1) & (ids != key))
-            score = (rows[own] @ query) / norms[own] / np.sqrt((query * query).sum())
-            if len(own) > k:
-                near = score >= np.partition(score, -k)[-k] - 1e-9
-                own = own[near]
-            # Equal vectors get equal scores only if each row is summed alone.
-            score = (rows[own] * query).sum(axis=1) / (norms[own] * np.sqrt((query * query).sum()))
-            best = np.lexsort((ids[own], -score))[:k]
-            found += zip([key] * len(best), ids[own][best].tolist(), score[best].tolist())
-    return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+    for key, vector, wanted in zip(*(queries[name].to_pylist() for name in ("id", "vector", "wanted"))):
+        query = np.frombuffer(vector)
+        own = np.flatnonzero((np.unpackbits(np.frombuffer(wanted, np.uint8))[second] == 1) & (ids != key))
+        score = (rows[own] @ query) / norms[own] / np.sqrt((query * query).sum())
+        if len(own) > k:
+            own = own[score >= np.partition(score, -k)[-k] - 1e-9]
+        # Equal vectors get equal scores only if each row is summed alone.
+        score = (rows[own] * query).sum(axis=1) / (norms[own] * np.sqrt((query * query).sum()))
+        best = np.lexsort((ids[own], -score))[:k]
+        found += zip([key] * len(best), ids[own][best].tolist(), score[best].tolist())
+    columns = list(zip(*found)) or [(), (), ()]
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                           names=["query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -149,26 +177,24 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     coded = vectors.mapInArrow(partial(_coded, books=books), _CODED)
 
     held = np.zeros((len(books[0]), len(books[1])), np.int64)
-    n_queries = 0
-    for row in coded.groupBy("first", "second").agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).collect():
-        held[row["first"], row["second"]] = row["n"]
-        n_queries += row["q"]
-    # A centroid's entries are dealt to blocks of bounded size, and so are the queries that visit them.
+    for row in coded.groupBy("first", "second").count().collect():
+        held[row["first"], row["second"]] = row["count"]
+    # A first centroid's entries are dealt to blocks of bounded size, numbered from the centroid's first one.
     blocks = -(-held.sum(axis=1) // block_rows)
-    turns = max(1, -(-n_queries // block_rows))
-    of = F.array(*[F.lit(max(1, int(n))) for n in blocks])
-    entries = (coded.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.get(of, F.col("first"))).cast("int"))
-               .withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(turns - 1))))
-               .select("first", "block", "turn", "vec_id", "second", "vector"))
+    starts = np.cumsum(blocks) - blocks
+    of, start = (F.get(F.lit(values.tolist()), F.col("first")) for values in (np.maximum(blocks, 1), starts))
+    entries = coded.select((start + F.pmod(F.xxhash64("vec_id"), of)).cast("int").alias("block"), F.lit(False).alias("asks"),
+                           F.col("vec_id").alias("id"), "vector", "second", F.lit(None).cast("binary").alias("wanted"))
     # Small tables need more than the share: k others and the query itself.
     wanted = max(share * held.sum(), k + 1)
-    queries = (coded.where("is_query").select("vec_id", "vector").repartition("vec_id")
-               .mapInArrow(partial(_visits, books=books, held=held, wanted=wanted, blocks=blocks),
-                           "first int, block int, query_id long, vector binary, wanted binary")
-               .withColumn("turn", F.pmod(F.xxhash64("query_id"), F.lit(turns)).cast("int")))
-    keys = ["first", "block", "turn"]
-    found = (queries.groupBy(*keys).cogroup(entries.groupBy(*keys))
-             .applyInPandas(lambda q, e: _ranked(q, e, k), "query_id long, vec_id long, score double"))
+    groups = group_count(spark)
+    queries = (coded.where("is_query").select("vec_id", "vector").repartition(groups, "vec_id")
+               .mapInArrow(partial(_visits, books=books, held=held, wanted=wanted, blocks=blocks, starts=starts),
+                           "block int, asks boolean, id long, vector binary, second int, wanted binary"))
+    # Entries stay where they are, however many queries come to them.
+    found = (entries.unionByName(queries).repartition(max(groups, int(blocks.sum())), "block")
+             .sortWithinPartitions("block", "asks")
+             .mapInArrow(partial(_ranked, k=k), "query_id long, vec_id long, score double"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

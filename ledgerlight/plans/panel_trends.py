@@ -1,14 +1,15 @@
-"""Trends in the daily panels that reporting habits would hide: averages over calendar weeks."""
+"""Trends in the daily panels: averages over calendar weeks, and how deadly cases were as vaccination rose."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.numeric import ratio
+from ledgerlight.functions.numeric import percent, ratio
 from ledgerlight.functions.text import text_to_long
 from ledgerlight.operators.stats import as_number
 from ledgerlight.plans.panel import deaths
+from ledgerlight.plans.panel_quality import CLEAN_PANEL_SQL, clean_panel
 
 #: Calendar days in the average.
 WEEK = 7
@@ -37,7 +38,30 @@ def cases_week_average(spark: SparkSession, data_dir: str) -> DataFrame:
                     (ratio("cases_week_avg", "population") * 1_000_000).alias("cases_per_million")))
 
 
+def fatality_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per case of all countries' days, by the share of people fully vaccinated at the time.
+
+    Bands are ten percent wide and named by their lower end. A day without a
+    vaccination figure takes the country's latest earlier one, or 0.
+    """
+    whole = Window.partitionBy("location")
+    so_far = whole.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    vaccinated = F.coalesce(F.last("people_fully_vaccinated", True).over(so_far), F.lit(0)).cast("double")
+    days = (clean_panel(spark, data_dir)
+            .select("continent", "new_cases", "new_deaths", vaccinated.alias("vaccinated"), F.max("population").over(whole).alias("people"))
+            .where("continent IS NOT NULL AND people > 0"))
+    return (days.groupBy((F.floor(F.col("vaccinated") * 10 / F.col("people")) * 10).try_cast("int").alias("coverage_band"))
+            .agg(F.count(F.lit(1)).alias("country_days"), F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths"))
+            .withColumn("death_percentage", percent("deaths", "cases")))
+
+
 # --- the same results in SQL -----------------------------------------------
+FATALITY_BY_COVERAGE_SQL = (
+    "WITH d AS (SELECT *, max(population) OVER (PARTITION BY location) AS people, coalesce(last_value(people_fully_vaccinated "
+    "IGNORE NULLS) OVER (PARTITION BY location ORDER BY day ROWS UNBOUNDED PRECEDING), 0) AS vaccinated FROM (" + CLEAN_PANEL_SQL + ")) "
+    "SELECT CAST(floor(CAST(vaccinated AS DOUBLE) * 10 / people) * 10 AS INTEGER) AS coverage_band, count(*) AS country_days, "
+    "sum(new_cases) AS cases, CAST(sum(new_deaths) AS BIGINT) AS deaths, CASE WHEN sum(new_cases) <> 0 "
+    "THEN sum(new_deaths) / sum(new_cases) * 100 END AS death_percentage FROM d WHERE continent IS NOT NULL AND people > 0 GROUP BY 1")
 CASES_WEEK_AVERAGE_SQL = (
     "WITH d AS (SELECT location, CAST(date AS DATE) AS day, sum(CASE WHEN NOT isnan(new_cases) THEN new_cases END) AS cases, "
     "sum(CASE WHEN trim(new_deaths) = '' THEN 0 WHEN regexp_full_match(trim(new_deaths), '-?[0-9]+') "

@@ -30,6 +30,8 @@ from ledgerlight.llm.word_runs import LOWER, run_hashes, word_hashes
 from ledgerlight.session import fresh_dir
 from ledgerlight.sources.tables import read_table
 
+#: Text bytes in a block; its shingles take many times as much memory.
+BLOCK_BYTES = 8 << 20
 #: Documents of a block from which on a shingle is sent once with their number, not once for each.
 COMMON = 8
 #: Documents on one side of a tile, and rows and shingles multiplied at a time.
@@ -79,7 +81,7 @@ def _table(schema: str, rows: list[tuple]) -> pa.Table:
 
 def _incidence(batches, length: int, groups: int):
     """For each block and group, its documents' shingles; one more row has the documents and the common shingles."""
-    for number, (ids, texts) in enumerate(blocks(batches)):
+    for number, (ids, texts) in enumerate(blocks(batches, BLOCK_BYTES)):
         block = TaskContext.get().partitionId() << 32 | number
         order = np.argsort(ids, kind="stable")
         ids, sets = ids[order], [shingle_set(texts[k], length) for k in order]

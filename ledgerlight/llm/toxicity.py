@@ -26,6 +26,8 @@ from ledgerlight.sources.tables import read_table
 _PUNCTUATION = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 #: Both dictionaries end with this and every window starts with it: zstandard stores very short inputs as they are.
 _CARRIER = bytes(range(48, 123))
+#: Words whose savings a worker remembers.
+_KNOWN = 200_000
 #: Bytes saved that are counted apart.
 _MARGINS = range(1, 8)
 
@@ -53,7 +55,7 @@ class _Margins(dict):
         window = _CARRIER + b" " + word + b" "
         margin = len(self.ordinary.compress(window)) - len(self.toxic.compress(window))
         if len(word) <= 64:
-            if len(self) >= 1_000_000:
+            if len(self) >= _KNOWN:
                 self.clear()
             self[word] = margin
         return margin

@@ -117,8 +117,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     sizes = windows.select("key", "n").distinct()
     right = _fingerprints(items).select(F.col("key").alias("item_key"), F.col("words").alias("item_words"),
                                         "print", F.size("words").alias("n"))
+    # Merged, since the listed values take far more memory in a broadcast than Spark expects.
     near = (_blocks(left.join(sizes, "key").select("key", "n", "print"), blocks).alias("a")
-            .join(_blocks(right.select("item_key", "n", "print"), blocks, apart).alias("b"), ["n", "no", "bits"])
+            .join(_blocks(right.select("item_key", "n", "print"), blocks, apart).hint("merge").alias("b"), ["n", "no", "bits"])
             .where(F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= radius)
             .select("key", "item_key").distinct())
     item_shingles = _weighted(right.select(F.col("item_key").alias("key"), F.col("item_words").alias("words"))).select(

@@ -2,7 +2,7 @@
 
 Snapshots land as Parquet files in a folder; a file stream source picks up
 new files on every trigger. Each page is parsed inside the task that read it
-(the same ``mapInPandas`` step as the batch jobs), so only the small extracted
+(the same ``mapInArrow`` step as the batch jobs), so only the small extracted
 columns reach the de-duplication shuffle.
 
 Exactly once, at any lateness:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerlight.functions.markup import Field, Select, find_all, parse
 from ledgerlight.operators.extract import extract
@@ -62,6 +63,25 @@ def test_extract_emits_page_row_and_card_rows(spark):
                     (2, 0, None, None), (3, 0, None, None)]
 
 
+def test_extract_keeps_no_more_than_a_block_of_pages(spark):
+    class MemoryInUse:
+        """Reads the memory of the task's Python process instead of the page."""
+
+        def read(self, root):
+            with open("/proc/self/statm") as f:
+                return str(int(f.read().split()[1]) * 4096)
+
+    pages = spark.range(0, 4000, 1, 1).select(F.col("id").alias("page_id"), F.concat(
+        F.lit("<p id='t'><b>"), F.repeat(F.lit("word "), 1400), F.lit("</b>"), F.col("id")).alias("html"))
+    texts = list("abcde")
+    out = extract(pages, "html", ["page_id"], {n: Field(Select(id="t")) for n in texts} | {"memory": MemoryInUse()})
+    memory = F.col("memory").cast("long")
+    found = out.agg((F.max(memory) - F.min_by(memory, "page_id")).alias("used"),
+                    *(F.count_if(F.col(n) == F.concat(F.repeat(F.lit("word "), 1400), "page_id")).alias(n) for n in texts)).first()
+    assert [found[n] for n in texts] == [4000] * 5
+    assert found.used < 70 << 20  # all texts together take twice as much
+
+
 # --- random documents --------------------------------------------------------
 
 TAGS = ("div", "span", "a", "p")

@@ -82,35 +82,48 @@ def _table(schema: str, rows: list[tuple]) -> pa.Table:
 def _incidence(batches, length: int, groups: int):
     """For each block and group, its documents' shingles; one more row has the documents and the common shingles."""
     for number, (ids, texts) in enumerate(blocks(batches, BLOCK_BYTES)):
-        block = TaskContext.get().partitionId() << 32 | number
-        order = np.argsort(ids, kind="stable")
-        ids, sets = ids[order], [shingle_set(texts[k], length) for k in order]
-        digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-        first = {digest: k for k, digest in reversed(list(enumerate(digests)))}
-        sent = [found if first[digest] == k else found[:0] for k, (found, digest) in enumerate(zip(sets, digests))]
-        hashes = np.concatenate([np.zeros(0, np.uint64), *sent])
-        doc = np.repeat(np.arange(len(ids)), list(map(len, sent)))
-        distinct, own, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        often = times > COMMON
-        some, common, times = often[own], distinct[often], times[often]
-
-        def held(at: np.ndarray) -> bytes:
-            return pack(np.bincount(doc[at], minlength=len(ids)))
-        rows = [(block % groups, block, held(some), _narrow(hashes[some]), None, None,
-                 ids.tobytes(), pack(list(map(len, sets))), b"".join(digests))]
-        rare = np.flatnonzero(~some)
-        group, common_group = ((values >> np.uint64(20)) % np.uint64(groups) for values in (hashes[rare], common))
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(groups + 1))
-        for g in range(groups):
-            at, shared = rare[order[ends[g]:ends[g + 1]]], common_group == g
-            rows.append((g, block, held(at), _narrow(hashes[at]), _narrow(common[shared]), pack(times[shared]), None, None, None))
-        yield from _table(_INCIDENCE, rows).to_batches()
+        # In a function of its own, so that nothing of a block is left when the next one is read.
+        yield from _block_rows(TaskContext.get().partitionId() << 32 | number, ids, texts, length, groups).to_batches()
+
+
+def _block_rows(block: int, ids: np.ndarray, texts: list[str], length: int, groups: int) -> pa.Table:
+    order = np.argsort(ids, kind="stable")
+    ids, sets = ids[order], [shingle_set(texts[k], length) for k in order]
+    sizes, digests = list(map(len, sets)), [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+    first = {digest: k for k, digest in reversed(list(enumerate(digests)))}
+    sent = [k for k, digest in enumerate(digests) if first[digest] == k]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(sets[k] for k in sent)])
+    doc = np.repeat(np.array(sent, np.int32), [sizes[k] for k in sent])
+    del sets
+
+    # A value that is also so many places further on is there more often than that.
+    ascending = np.sort(hashes)
+    common = np.unique(ascending[COMMON:][ascending[COMMON:] == ascending[:-COMMON]])
+    times = np.searchsorted(ascending, common, "right") - np.searchsorted(ascending, common)
+    del ascending
+    some = np.zeros(len(hashes), bool)
+    if len(common):
+        some = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
+
+    def held(at: np.ndarray) -> bytes:
+        return pack(np.bincount(doc[at], minlength=len(ids)))
+
+    rows = [(block % groups, block, held(some), _narrow(hashes[some]), None, None,
+             ids.tobytes(), pack(sizes), b"".join(digests))]
+    group, common_group = (((values >> np.uint64(20)) % np.uint64(groups)).astype(np.int32) for values in (hashes, common))
+    group[some] = groups
+    order = np.argsort(group, kind="stable").astype(np.int32)
+    ends = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=groups + 1))])
+    for g in range(groups):
+        at, shared = order[ends[g]:ends[g + 1]], common_group == g
+        rows.append((g, block, held(at), _narrow(hashes[at]), _narrow(common[shared]), pack(times[shared]), None, None, None))
+    return _table(_INCIDENCE, rows)
 
 
 def _frequencies(group: pa.Table) -> pa.Table:
     """The shingles that several documents have, by block and document, with a byte that grows with their number."""
-    rows = [row for row in group.to_pylist() if row["ids"] is None]
+    whole = group.to_pylist()
+    rows = [row for row in whole if row["ids"] is None]
     hashes = [_wide(row[name]) for row in rows for name in ("hashes", "common")]
     weights = [w for row, own in zip(rows, hashes[::2]) for w in (np.ones(len(own), np.int64), unpack(row["times"]))]
     _, code = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_inverse=True)
@@ -119,7 +132,7 @@ def _frequencies(group: pa.Table) -> pa.Table:
     level = np.where(count < 128, count, 128 + np.log2(np.maximum(count, 1))).astype(np.uint8)[code]
     levels = np.split(level, np.cumsum(list(map(len, hashes)))[:-1]) if rows else []
     found = [(row["block"], None, None, None, None, row["ids"], row["sizes"], row["sets"], row["held"], row["hashes"])
-             for row in group.to_pylist() if row["ids"] is not None]
+             for row in whole if row["ids"] is not None]
     for k, row in enumerate(rows):
         own, held = levels[2 * k] > 1, unpack(row["held"])
         doc = np.repeat(np.arange(len(held)), held)[own]

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,11 +79,12 @@ class ToxicityModel:
         margin = np.fromiter(map(_margins(self.toxic, self.ordinary).__getitem__, words), np.int64, len(words))
         return [*(math.log1p(np.count_nonzero(margin >= k)) for k in _MARGINS), math.log1p(len(words)), 1.0]
 
-    def scores(self, texts: pd.Series) -> pd.Series:
+    def scores(self, texts: pa.Array) -> np.ndarray:
         if not self.weights:
-            return pd.Series(self.share, index=texts.index, dtype=float)
-        table = np.array([self.features(text) for text in texts]).reshape(len(texts), len(self.weights))
-        return pd.Series(_logistic(table @ np.array(self.weights)), index=texts.index)
+            return np.full(len(texts), self.share, float)
+        # One text at a time becomes a Python string.
+        table = np.array([self.features(text.as_py()) for text in texts]).reshape(len(texts), len(self.weights))
+        return _logistic(table @ np.array(self.weights))
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -157,9 +157,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of whole texts; a null text scores like an empty one."""
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return model.scores(texts)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.scores(texts))
 
     return score(text)
 

@@ -3,13 +3,16 @@
 import math
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_boilerplate, drop_near_copies
-from ledgerlight.llm import repeated_runs
+from ledgerlight.llm import repeated_runs, shingle_join
 from ledgerlight.llm.benchmark_leaks import find_leaks
 from ledgerlight.llm.repeated_runs import drop_repeated_runs
 from ledgerlight.llm.secret_scan import scan_secrets
@@ -90,6 +93,29 @@ def test_sets_of_similar_size_share_a_class(percent):
             assert set(size_classes(size, percent)) & set(size_classes(other, percent))
 
 
+def test_shingling_keeps_nothing_of_earlier_blocks(monkeypatch):
+    def texts(blocks):
+        for b in range(blocks):
+            ids = range(b * 250, b * 250 + 250)
+            words = [" ".join(f"{i * 700 + k:06x}" for k in range(700)) for i in ids]
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(words)], names=["id", "text"])
+
+    def peak(blocks):
+        tracemalloc.start()
+        try:
+            rows = sum(batch.num_rows for batch in shingle_join._incidence(texts(blocks), length=5, groups=4))
+            return rows, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(shingle_join, "BLOCK_BYTES", 1 << 20)
+    monkeypatch.setattr(shingle_join.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    peak(1)  # what is set up once doesn't count
+    rows, most = peak(4)
+    assert rows == 4 * 5
+    assert most < 12 << 20
+
+
 def test_site_lines(spark):
     rows = [("a", f"menu \nown {k}\n") for k in range(30)] + [("b", "menu\nx"), (None, "menu"), ("a", None), ("a", "menu")]
     got = drop_site_lines(spark.createDataFrame(rows, "site string, text string"), "site")
